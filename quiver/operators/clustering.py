@@ -95,7 +95,7 @@ def nearest(value: Column, centroids: Sequence[float]) -> Column:
 def assign_clusters(points: DataFrame, centroids: Sequence[float], value: str = "value") -> DataFrame:
     """``points`` plus ``cluster``, ``centroid`` and ``distance`` to the nearest
     centroid; no shuffle."""
-    cents = sorted(set(centroids))
+    cents = sorted(set(float(c) for c in centroids))
     best = nearest(F.col(value), cents)
     return points.withColumn("_best", best).select(
         *points.columns,
@@ -213,7 +213,7 @@ def resume_runs(
 
 def update_step(points: DataFrame, centroids: Sequence[float], value: str = "value") -> DataFrame:
     """One update: ``cluster, centroid (mean or old value), size``."""
-    cents = sorted(set(centroids))
+    cents = sorted(set(float(c) for c in centroids))
     best = nearest(F.col(value), cents)
     stats = points.select(best.alias("_b"), F.col(value).alias("value")).groupBy(F.col("_b.cluster").alias("cluster")).agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("size")
@@ -234,7 +234,7 @@ def update_step(points: DataFrame, centroids: Sequence[float], value: str = "val
 
 def clustering_sse(points: DataFrame, centroids: Sequence[float], value: str = "value") -> DataFrame:
     """Sum of squared distances to the nearest centroid, before any update."""
-    best = nearest(F.col(value), sorted(set(centroids)))
+    best = nearest(F.col(value), sorted(set(float(c) for c in centroids)))
     return points.select(best.alias("_b")).agg(
         F.coalesce(F.sum(F.col("_b.distance") * F.col("_b.distance")), F.lit(0.0)).alias("sse")
     )
