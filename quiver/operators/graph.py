@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiver.operators.skew import balanced_join
+
 SRC, DST = "follower_id", "followed_id"
 
 # Above this many distinct edges the "broadcast" plans use shuffle joins.
@@ -49,12 +51,12 @@ def two_hop_paths(edges: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame
     """One row per pair of edge rows ``a->b, b->c``: ``(src=a, mid=b, dst=c)``.
 
     A bag: repeated edges multiply and round trips ``a->b->a`` stay.  The
-    equi-join shuffles on the middle node; adaptive execution splits a middle
-    node that carries a large share of the edges.
+    equi-join shuffles on the middle node; a middle node that carries a large
+    share of the paths (a heavily followed account) is split over tasks.
     """
     first = edges.select(F.col(src).alias("src"), F.col(dst).alias("mid"))
     second = edges.select(F.col(src).alias("mid"), F.col(dst).alias("dst"))
-    return first.join(second, "mid").select("src", "mid", "dst")
+    return balanced_join(first, second, "mid").select("src", "mid", "dst")
 
 
 def _closing(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -111,6 +113,8 @@ def closed_path_weight_shuffle(edges: DataFrame, src: str = SRC, dst: str = DST)
     w = _weighted(edges, src, dst)
     first = w.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
     second = w.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
+    # Distinct weighted edges keep this join small; adaptive execution splits
+    # a skewed middle node at run time.
     paths = first.join(second, "mid")
     closed = paths.join(_closing(w, "src", "dst"), ["src", "dst"], "left_semi")
     return closed.agg(F.sum(F.col("w1") * F.col("w2")).alias("closed_paths"))

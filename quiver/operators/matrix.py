@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.relational import grid_join
+from quiver.operators.skew import balanced_join
 
 
 def crop_matrix(m: DataFrame, max_index: int = 115_000) -> DataFrame:
@@ -26,16 +27,19 @@ def sum_cells(m: DataFrame) -> DataFrame:
 def partial_products(a: DataFrame, b: DataFrame | None = None) -> DataFrame:
     """Every product of an entry of ``a`` and an entry of ``b`` that meet on the
     inner index: ``(i, k, j, v = a.v * b.v)``, unsummed.  ``b`` defaults to ``a``.
+    An inner index with many entries on both sides is split over tasks.
     """
     b = a if b is None else b
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("y"))
-    return left.join(right, "k").select("i", "k", "j", (F.col("x") * F.col("y")).alias("v"))
+    return balanced_join(left, right, "k").select("i", "k", "j", (F.col("x") * F.col("y")).alias("v"))
 
 
 def _product_outer(a: DataFrame, b: DataFrame) -> DataFrame:
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("y"))
+    # Operands are already collapsed to one entry per cell; adaptive execution
+    # splits a skewed inner index at run time, and ``grid`` spreads it by design.
     return left.join(right, "k").select("i", "j", (F.col("x") * F.col("y")).alias("v"))
 
 
