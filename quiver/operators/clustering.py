@@ -6,7 +6,8 @@ most ``k`` rows (sum, weight and squared error per cluster); centroids go back
 into the plan as literals, so the plan does not grow with the iterations.
 
 Points are first collapsed to ``(value, w)`` - one row per distinct value with
-its multiplicity - and that table is checkpointed once.  Follower counts have
+its multiplicity - and that table is persisted for the iterations (a lost
+executor recomputes its part deterministically from the scan).  Follower counts have
 few distinct values, so each iteration then touches a tiny table however many
 users there are; the result is the same as iterating over the raw points.
 """
@@ -15,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators.ranking import with_positions
-from quiver.session import cut_lineage
 
 MAX_ITERATIONS = 10
 EPSILON = 10.0
@@ -183,8 +184,11 @@ def kmeans(
 ) -> DataFrame:
     """Lloyd's algorithm from ``seeds`` over all points; one row per iteration
     and cluster: ``iteration, cluster, centroid (new), size, sse``."""
-    wpoints = cut_lineage(weighted_points(points, value))
-    rows = lloyd_runs(wpoints, {"": (0, list(seeds))}, max_iter - 1, epsilon)
+    wpoints = weighted_points(points, value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = lloyd_runs(wpoints, {"": (0, list(seeds))}, max_iter - 1, epsilon)
+    finally:
+        wpoints.unpersist()
     spark: SparkSession = points.sparkSession
     return spark.createDataFrame([r[1:] for r in rows], KMEANS_SCHEMA)
 
@@ -206,8 +210,11 @@ def resume_runs(
     at_last = saved.join(last, (saved["run_id"] == last["run_id"]) & (saved["iteration"] == last["last"]), "left_semi")
     grouped = at_last.groupBy("run_id").agg(F.max("iteration").alias("it"), F.collect_set("centroid").alias("cents"))
     starts = {r["run_id"]: (r["it"] + 1, r["cents"]) for r in grouped.collect()}
-    wpoints = cut_lineage(weighted_points(points, value))
-    rows = lloyd_runs(wpoints, starts, max_iter - 1, epsilon)
+    wpoints = weighted_points(points, value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = lloyd_runs(wpoints, starts, max_iter - 1, epsilon)
+    finally:
+        wpoints.unpersist()
     return points.sparkSession.createDataFrame(rows, RUNS_SCHEMA)
 
 

@@ -145,8 +145,8 @@ def kmeans_text_job(
     mode: str = "spread",
 ) -> DataFrame:
     """Cluster raw points: quarantine bad lines, write the seeds, then each
-    iteration's centroids to ``<output>/iteration-<t>``, log each SSE, and
-    return every iteration's rows."""
+    iteration's centroids to ``<output>/centroids/iteration=<t>``, log each
+    SSE, and return every iteration's rows."""
     parsed = _parsed_values(spark, lines_path).persist()
     quarantine(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
     points = valid_rows(parsed, "value")
@@ -154,16 +154,20 @@ def kmeans_text_job(
     seeds = _seeds(seed_points, mode, k)
     _write_values(spark.createDataFrame([(c,) for c in seeds], "centroid double"), "centroid", f"{output}/seeds")
     result = clustering.kmeans(points, seeds)
-    rows = result.collect()
-    for t in sorted({r["iteration"] for r in rows}):
-        it = [r for r in rows if r["iteration"] == t]
-        log.info("k-means iteration %d: sse %.3f", t, it[0]["sse"])
-        centroids = spark.createDataFrame([(r["centroid"],) for r in it], "centroid double")
-        _write_values(centroids, "centroid", f"{output}/iteration-{t}")
+    for t, sse in sorted({(r["iteration"], r["sse"]) for r in result.collect()}):
+        log.info("k-means iteration %d: sse %.3f", t, sse)
+    _write_iterations(result, ["iteration"], f"{output}/centroids")
     parsed.unpersist()
     return result
 
 
+def _write_iterations(result: DataFrame, keys: list[str], path: str) -> None:
+    """Each iteration's centroids, one per line, in its own folder
+    (``<path>/iteration=<t>``), written by a single job."""
+    lines = result.select(*keys, F.col("centroid").cast("string").alias("value"))
+    lines.repartition(*keys).write.mode("overwrite").partitionBy(*keys).text(path)
+
+
 def final_centroids(result: DataFrame) -> list[float]:
     """Distinct centroids produced by the last iteration of a k-means result."""
     last = result.agg(F.max("iteration")).first()[0]
@@ -172,14 +176,12 @@ def final_centroids(result: DataFrame) -> list[float]:
 
 def restart_job(spark: SparkSession, lines_path: str, saved: DataFrame, output: str) -> DataFrame:
     """Resume every saved run from its last iteration's centroids and write each
-    resumed iteration's centroids to ``<output>/<run_id>/iteration-<t>``."""
+    resumed iteration's centroids to
+    ``<output>/centroids/run_id=<run>/iteration=<t>``."""
     parsed = _parsed_values(spark, lines_path).persist()
     quarantine(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
     result = clustering.resume_runs(valid_rows(parsed, "value"), saved)
-    rows = result.collect()
-    for run, t in sorted({(r["run_id"], r["iteration"]) for r in rows}):
-        it = [(r["centroid"],) for r in rows if r["run_id"] == run and r["iteration"] == t]
-        _write_values(spark.createDataFrame(it, "centroid double"), "centroid", f"{output}/{run}/iteration-{t}")
+    _write_iterations(result, ["run_id", "iteration"], f"{output}/centroids")
     parsed.unpersist()
     return result
 

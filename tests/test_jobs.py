@@ -85,4 +85,5 @@ def test_kmeans_job_writes_iterations(spark, sf001, tmp_path):
     iterations = sorted({r.iteration for r in result.collect()})
     assert os.path.isdir(os.path.join(out, "seeds"))
     for t in iterations:
-        assert len(read_text(os.path.join(out, f"iteration-{t}"))) == result.filter(f"iteration = {t}").count()
+        folder = os.path.join(out, "centroids", f"iteration={t}")
+        assert len(read_text(folder)) == result.filter(f"iteration = {t}").count()
