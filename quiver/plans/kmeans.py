@@ -2,9 +2,9 @@
 
 Follower-count points are one per followed user (its count, as a double);
 raw points are the valid lines of a ``value_lines`` table, repeats counted.
-The ``*_job`` functions also write what the original batch jobs wrote: the
-seeds and each iteration's centroids, one value per line, each in its own
-folder, plus a quarantine of the lines that are not numbers.
+The ``*_job`` functions also write the seeds and each iteration's centroids,
+one value per line, each in its own folder, plus a quarantine of the lines
+that are not numbers.
 """
 
 from __future__ import annotations

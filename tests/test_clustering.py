@@ -1,4 +1,4 @@
-"""Seeding and k-means against worked cases and a NumPy reference."""
+"""Seeding and k-means against worked cases and a plain NumPy version."""
 
 import numpy as np
 import pytest

@@ -42,7 +42,7 @@ def test_cap_is_strict(spark):
 
 
 def brute(pairs):
-    """Reference counts by direct enumeration over edge rows."""
+    """Expected counts by direct enumeration over edge rows."""
     bag = list(pairs)
     present = set(bag)
     shuffle = sum(1 for (a, b), (b2, c) in itertools.product(bag, bag) if b == b2 and (c, a) in present)
