@@ -112,8 +112,22 @@ def _step_stats(wpoints: DataFrame, runs: dict[str, list[float]]) -> dict[tuple[
     Each point meets every active run's centroid list (a literal with one
     entry per run), picks its nearest centroid with a higher-order function,
     and one aggregate returns ``(sum of values, size, squared error)`` per run
-    and cluster.
+    and cluster.  A single run skips the per-run copy and uses the generated
+    ``least`` expression of :func:`nearest`.
     """
+    if len(runs) == 1:
+        (run, cents), = runs.items()
+        best = nearest(F.col("value"), cents)
+        stats = (
+            wpoints.select("value", "w", best.alias("_b"))
+            .groupBy(F.col("_b.cluster").alias("cluster"))
+            .agg(
+                F.sum(F.col("w") * F.col("value")).alias("total"),
+                F.sum("w").alias("size"),
+                F.sum(F.col("w") * F.col("_b.distance") * F.col("_b.distance")).alias("sse"),
+            )
+        )
+        return {(run, r["cluster"]): (r["total"], r["size"], r["sse"]) for r in stats.collect()}
     spec = F.array(
         *[
             F.struct(F.lit(run).alias("run"), F.array(*[F.lit(float(c)) for c in cents]).alias("cents"))
