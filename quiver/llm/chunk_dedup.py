@@ -9,14 +9,12 @@ are shuffled, so a document of any length moves as 32 bytes per chunk.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ascii_lower, id_and_text
+from quiver.llm.texts import ascii_lower, map_texts
 from quiver.sources.tables import load_table
 
 SMALLEST_CHUNK = 4096
@@ -48,24 +46,18 @@ def cut_points(data: bytes) -> list[int]:
     return ends if last == len(data) else [*ends, len(data)]
 
 
-def _recipes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        recipes, digests = [], []
-        for text in batch["text"]:
-            data = text.encode().lower()  # bytes.lower() changes A-Z only
-            ends = cut_points(data)
-            digests.append(hashlib.sha256(data).hexdigest())
-            recipes.append(
-                [bytes.fromhex(digests[-1])]
-                if len(ends) == 1
-                else [hashlib.sha256(data[a:b]).digest() for a, b in zip([0, *ends], ends)]
-            )
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "recipe": recipes, "text_sha256": digests})
+def recipe(text: str) -> tuple[list[bytes], str]:
+    """The chunk identifiers of ``text`` in order, and the SHA-256 of all of it, A-Z lower-cased."""
+    data = text.encode().lower()  # bytes.lower() changes A-Z only
+    whole, ends = hashlib.sha256(data), cut_points(data)
+    if len(ends) == 1:
+        return [whole.digest()], whole.hexdigest()
+    return [hashlib.sha256(data[a:b]).digest() for a, b in zip([0, *ends], ends)], whole.hexdigest()
 
 
 def chunk_recipes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``recipe`` (ordered chunk identifiers) and ``text_sha256`` of each row."""
-    return id_and_text(docs).mapInPandas(_recipes, "doc_id long, recipe array<binary>, text_sha256 string")
+    return map_texts(docs, recipe, {"recipe": "array<binary>", "text_sha256": "string"})
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import id_and_text, without
+from quiver.llm.texts import map_texts, without
 from quiver.operators.components import connected_components
 from quiver.session import cut_lineage
 from quiver.sources.tables import load_table
@@ -51,12 +51,12 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (64 bits as a signed long) of each row; null text counts as empty."""
 
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(t, words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found})
 
-    return id_and_text(docs).mapInPandas(of, "doc_id long, fingerprint long")
+    def signed(text: str) -> tuple[int]:
+        found = fingerprint(text, words)
+        return (found - (1 << 64) if found >> 63 else found,)
+
+    return map_texts(docs, signed, {"fingerprint": "long"})
 
 
 def block_masks(max_bits: int) -> list[int]:

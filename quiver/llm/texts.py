@@ -2,15 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: The Arrow types of the columns that Python code returns, by their SQL names.
+ARROW = {
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "array<int>": pa.list_(pa.int32()),
+    "array<binary>": pa.list_(pa.binary()),
+}
+
+
+def record_batch(types: dict[str, str], *columns: list) -> pa.RecordBatch:
+    """A batch of ``columns`` with the names and SQL types of ``types``."""
+    arrays = [c if isinstance(c, pa.Array) else pa.array(c, ARROW[t]) for c, t in zip(columns, types.values())]
+    return pa.RecordBatch.from_arrays(arrays, names=list(types))
+
+
+def ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+def map_texts(docs: DataFrame, of: Callable[[str], tuple], types: dict[str, str]) -> DataFrame:
+    """``doc_id`` and what ``of`` makes of each text, as columns ``types``; a null text counts as empty."""
+    types = {"doc_id": "long"} | types
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [of(text) for text in batch["text"].to_pylist()]
+            yield record_batch(types, batch["doc_id"], *([f[i] for f in found] for i in range(len(types) - 1)))
+
+    return id_and_text(docs).mapInArrow(batches, ddl(types))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, a null text as an empty one."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def ascii_lower(text: Column) -> Column:
