@@ -123,10 +123,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CH
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, now = _encoder(shared.value), {}, None
         for batch in batches:
-            for block, is_text, data in zip(*(batch[c].to_pylist() for c in block_type)):
+            for block, is_text, held in zip(batch["block"].to_pylist(), batch["is_text"].to_pylist(), batch["data"]):
                 if block != now:
                     known, now = {}, block
-                first, second = _unpack(data)
+                first, second = _unpack(held.as_py())
                 if not is_text:
                     known.update(zip(first, second))
                     continue
@@ -160,8 +160,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def bytes_of(ids: pa.Array) -> pa.Array:
-        table = shared.value.__getitem__
-        return pa.array([b"".join(map(table, i)) for i in ids.to_pylist()], pa.binary())
+        table, values, ends = shared.value.__getitem__, ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([b"".join(map(table, values[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return encoded.withColumn("decoded", bytes_of(F.coalesce("ids", F.array().cast("array<int>"))))
 
