@@ -13,14 +13,15 @@ import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ddl, id_and_text, record_batch
+from quiver.llm.texts import ddl, id_and_text, record_batch, sampled
 from quiver.session import fresh_dir
 from quiver.sources.tables import load_table
 
@@ -46,16 +47,20 @@ def words_of(text: str) -> list[bytes]:
 class Lexicon:
     """Frequent words with their counts, and the unit of every word."""
 
-    counts: dict[bytes, int]
-    own: dict[bytes, int]  # units that are one word
-    endings: dict[bytes, int]
+    places: dict[bytes, int]  # of the frequent words in the two arrays
+    counts: np.ndarray
+    units: np.ndarray
+    endings: dict[bytes, int]  # units of the other words
     masses: np.ndarray  # of the units: counts of their words, each raised by a half
-    rest: int = CLASSES * CLASS_UNITS - 1
-    logs: dict[bytes, float] = field(default_factory=dict)
 
-    def unit(self, word: bytes) -> int:
-        found = self.own.get(word)
-        return self.endings.get(word[-2:], self.rest) if found is None else found
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The place of each word, -1 for those not frequent; its unit; the words not frequent."""
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        other = np.flatnonzero(places < 0)
+        units, rare = self.units[places], [words[i] for i in other.tolist()]
+        rest = len(self.masses) - 1
+        units[other] = [self.endings.get(w[-2:], rest) for w in rare]
+        return places, units, rare
 
 
 @dataclass
@@ -217,23 +222,34 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def lexicon_of(counts: DataFrame) -> Lexicon:
     """The frequent words and the units; of the counts only this bounded part reaches the driver."""
-    frequent = counts.where("length(word) <= 64").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-    held = {bytes(r["word"]): r["count"] for r in frequent}
-    held.setdefault(END, 0)
+    short = counts.where("length(word) <= 64")
+    least, held = 1, 0
+    for r in short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(FREQUENT_WORDS).toLocalIterator():
+        held += r["words"]
+        if held > FREQUENT_WORDS:
+            least = r["count"] + 1
+            break
+    frequent = {bytes(r["word"]): r["count"] for r in short.where(F.col("count") >= least).collect()}
+    frequent.setdefault(END, 0)
+    words = sorted(frequent, key=lambda w: (w != END, -frequent[w], w))
     size = CLASSES * CLASS_UNITS
-    single = [END, *[w for w in held if w != END][: size - ENDINGS - 1]]
-    own = {w: i for i, w in enumerate(single)}
-    masses = np.zeros(size)
-    masses[: len(single)] = [held[w] + 0.5 for w in single]
-    mass = F.sum(F.col("count") + 0.5).alias("mass")
-    rarer = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in single], "word binary")), "word", "left_anti")
-    ends = rarer.groupBy(F.expr("substring(word, -2, 2)").alias("ending")).agg(mass)
+    first = size - ENDINGS
+    single = words[:first]
+    own = counts.sparkSession.createDataFrame([(w,) for w in single], "word binary")
+    ends = (
+        counts.join(F.broadcast(own), "word", "left_anti")
+        .groupBy(F.expr("substring(word, -2, 2)").alias("ending"))
+        .agg(F.sum(F.col("count") + 0.5).alias("mass"))
+    )
     top = ends.orderBy(F.desc("mass"), "ending").limit(ENDINGS - 1).collect()
-    masses[size - ENDINGS : size - ENDINGS + len(top)] = [r["mass"] for r in top]
-    total = ends.agg(F.sum("mass")).first()[0] or 0.0
-    masses[size - 1] = max(0.0, total - sum(r["mass"] for r in top))
-    masses[size - ENDINGS :] += 0.5  # for words never seen
-    return Lexicon(held, own, {bytes(r["ending"]): size - ENDINGS + i for i, r in enumerate(top)}, masses)
+    endings = {bytes(r["ending"]): first + i for i, r in enumerate(top)}
+    masses = np.zeros(size)
+    masses[: len(single)] = [frequent[w] + 0.5 for w in single]
+    masses[first : first + len(top)] = [r["mass"] for r in top]
+    masses[-1] = max(0.0, (ends.agg(F.sum("mass")).first()[0] or 0.0) - sum(r["mass"] for r in top))
+    masses[first:] += 0.5  # for words never seen
+    units = np.array([i if i < first else endings.get(w[-2:], size - 1) for i, w in enumerate(words)])
+    return Lexicon({w: i for i, w in enumerate(words)}, np.array([frequent[w] for w in words]), units, endings, masses)
 
 
 def train(sample: DataFrame, lexicon: Lexicon) -> Network:
@@ -241,12 +257,12 @@ def train(sample: DataFrame, lexicon: Lexicon) -> Network:
     shared = sample.sparkSession.sparkContext.broadcast(lexicon)
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, texts = shared.value.unit, []
+        texts = []
         for batch in batches:
             texts += batch["text"].to_pylist()
         network = Network.fresh(shared.value.masses)
         if texts:
-            network.learn([np.array([unit(w) for w in words_of(t)]) for t in sorted(texts)])
+            network.learn([shared.value.read(words_of(t))[1] for t in sorted(texts)])
         yield record_batch({"network": "binary"}, [pickle.dumps(network.parts)])
 
     row = id_and_text(sample).repartition(1).mapInArrow(learned, "network binary").first()
@@ -269,29 +285,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = spark.read.schema("word binary, count long").parquet(counts_path)
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = lexicon_of(counts)
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = sampled(training, int(lexicon.counts[0]), SAMPLE_DOCUMENTS)  # the first count is that of the ends
     shared = spark.sparkContext.broadcast((lexicon, train(sample, lexicon)))
     types = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "score": "double", "count_score": "double", "rare": "array<binary>"}
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, network = shared.value
-        if not words.logs:
-            words.logs.update((w, math.log10(c + 0.5)) for w, c in words.counts.items())
-        logs, unit, unit_logs = words.logs, words.unit, np.log10(np.maximum(words.masses, 0.5))
-        shares = CLASSES * CLASS_UNITS - ENDINGS
+        logs, unit_logs = np.append(np.log10(words.counts + 0.5), 0), np.log10(np.maximum(words.masses, 0.5))
         for batch in batches:
             columns, documents = [], []
             for text in batch["text"]:
                 found = words_of(text.as_py())
-                units = np.array([unit(w) for w in found])
-                known = [logs.get(w) for w in found]
-                rare = [w for w, x in zip(found, known) if x is None]
-                base = sum(x for x in known if x is not None)
-                shared_units = units >= shares
-                inside = sum(x for x, s in zip(known, shared_units.tolist()) if s and x is not None)
+                places, units, rare = words.read(found)
                 documents.append(units)
-                seen = len(found) - len(rare) - (words.counts[END] == 0)
-                columns.append((len(found), seen, inside - unit_logs[units[shared_units]].sum(), base, rare))
+                shared_unit = units >= CLASSES * CLASS_UNITS - ENDINGS
+                inside = logs[places[shared_unit]].sum() - unit_logs[units[shared_unit]].sum()
+                seen = len(found) - len(rare) - (words.counts[0] == 0)
+                columns.append((len(found), int(seen), inside, float(logs[places].sum()), rare))
             n, known, inside, base, rare = map(list, zip(*columns)) if columns else ([],) * 5
             scores = network.score(documents) + np.array(inside, float)
             yield record_batch(types, batch["doc_id"], n, known, scores.tolist(), base, rare)

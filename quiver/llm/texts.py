@@ -58,3 +58,9 @@ def ascii_lower(text: Column) -> Column:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``; a null id never is."""
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def sampled(docs: DataFrame, total: int, wanted: int) -> DataFrame:
+    """About ``wanted`` of the ``total`` rows of ``docs``, always the same ones, chosen by their ``doc_id``."""
+    parts = 1 << 30
+    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(parts)) < int(parts * min(1, wanted / max(1, total))))
