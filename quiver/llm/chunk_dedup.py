@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ascii_lower, map_texts
+from quiver.llm.texts import ascii_lower, join_spread, map_texts
 from quiver.sources.tables import load_table
 
 SMALLEST_CHUNK = 4096
@@ -71,11 +71,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     recipes = chunk_recipes(docs)
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    joined = join_spread(recipes, groups.where("group_size > 1"), "recipe", "left")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return joined.select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
         F.size("recipe").alias("n_chunks"),
     )

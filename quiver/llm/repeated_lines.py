@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ddl, id_and_text, record_batch
+from quiver.llm.texts import ddl, id_and_text, join_spread, record_batch
 from quiver.sources.tables import load_table
 
 FEWEST_WORDS = 8  # shorter lines repeat by chance
@@ -51,7 +51,7 @@ def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFra
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
     kept = lines.groupBy("digest").agg(F.min(rank).alias("kept"), F.count("*").alias("times")).where("times > 1")
     return (
-        lines.join(kept, "digest")
+        join_spread(lines, kept, "digest")
         .where(rank != F.col("kept"))
         .select("doc_id", "start", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
         .distinct()

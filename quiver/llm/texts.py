@@ -64,3 +64,14 @@ def sampled(docs: DataFrame, total: int, wanted: int) -> DataFrame:
     """About ``wanted`` of the ``total`` rows of ``docs``, always the same ones, chosen by their ``doc_id``."""
     parts = 1 << 30
     return docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(parts)) < int(parts * min(1, wanted / max(1, total))))
+
+
+def join_spread(rows: DataFrame, groups: DataFrame, on: str, how: str = "inner", salts: int = 16) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row for each value of ``on`` that repeats.
+
+    A value that many rows share is dealt over ``salts`` keys by ``doc_id``, and adaptive
+    execution can split those further, so no single task gets all its rows.
+    """
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(copies, [on, "_salt"], how).drop("_salt")
