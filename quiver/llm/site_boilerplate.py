@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.llm.texts import join_spread
 from quiver.sources.tables import load_table
 
 FEWEST_SITES = 5
@@ -44,10 +45,10 @@ def remove_boilerplate(docs: DataFrame, site: str, fewest_sites: int = FEWEST_SI
     rows = docs.select("doc_id", F.col(site).alias("site"), "text").where("text is not null")
     spread = spread_lines(rows.where("site is not null"), fewest_sites)
     owned = rows.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("trim(line) <> ''")
-    found = owned.withColumn("key", line_key(F.col("line"))).join(spread.withColumnRenamed("line", "key"), "key")
-    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    found = join_spread(owned.select("doc_id", line_key(F.col("line")).alias("key")), spread.withColumnRenamed("line", "key"), "key")
+    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_lines"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_lines", line))
+    kept = F.filter(lines, lambda line: ~F.array_contains("_lines", line_key(line)))
     cut = F.col("_lines").isNotNull() & F.col("text").isNotNull()
     joined = docs.drop("removed_lines").join(found, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
     return joined.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,14 +39,25 @@ def map_texts(docs: DataFrame, of: Callable[[str], tuple], types: dict[str, str]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [of(text) for text in batch["text"].to_pylist()]
+            found = [of(text.as_py()) for text in batch["text"]]
             yield record_batch(types, batch["doc_id"], *([f[i] for f in found] for i in range(len(types) - 1)))
 
     return id_and_text(docs).mapInArrow(batches, ddl(types))
 
 
+def bound_batches(spark: SparkSession, most: int = 16 << 20) -> None:
+    """Have Spark hand Python at most ``most`` bytes at a time, as texts may be long.
+
+    A smaller limit of the session stays as it is.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).rstrip("bB")) > most:
+        spark.conf.set(key, most)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, a null text as an empty one."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
