@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, ASCII digits only.  Spark's own cast would also
-# trim white space and accept other forms, so the text is checked first.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# trim white space and accept other forms, so the text is checked first.  \z is the
+# very end; $ would also match before a trailing line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent.  Words such as NaN or Infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def strict_long(field: Column) -> Column:
@@ -34,7 +35,7 @@ def finite_double(text: Column) -> Column:
 
 def trim_blanks(text: Column) -> Column:
     """Remove leading and trailing spaces and tabs (and nothing else)."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def split_fields(text: Column, separator: str, trailing: str) -> Column:
@@ -44,7 +45,7 @@ def split_fields(text: Column, separator: str, trailing: str) -> Column:
     stripping a trailing run of it first reproduces the usual "split drops
     trailing empty strings" rule of line-oriented tools.
     """
-    return F.split(F.regexp_replace(text, f"{trailing}+$", ""), separator, -1)
+    return F.split(F.regexp_replace(text, f"{trailing}+\\z", ""), separator, -1)
 
 
 def nonempty_tokens(text: Column, separator: str) -> Column:

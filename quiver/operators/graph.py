@@ -27,9 +27,6 @@ from quiver.operators.skew import balanced_join
 
 SRC, DST = "follower_id", "followed_id"
 
-# Above this many distinct edges the "broadcast" plans use shuffle joins.
-BROADCAST_EDGE_LIMIT = 20_000_000
-
 
 def induced_subgraph(edges: DataFrame, max_id: int = 20_000, src: str = SRC, dst: str = DST) -> DataFrame:
     """Edges whose two ids are both strictly below ``max_id`` (negatives pass).
@@ -74,22 +71,17 @@ def closed_paths(edges: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame:
     return paths.join(_closing(edges, src, dst), ["src", "dst"], "left_semi").select("src", "mid", "dst")
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def closed_paths_broadcast(
-    edges: DataFrame, src: str = SRC, dst: str = DST, broadcast_limit: int = BROADCAST_EDGE_LIMIT
+    edges: DataFrame, src: str = SRC, dst: str = DST
 ) -> DataFrame:
     """For each edge row ``a->b``, one row per distinct ``c`` with ``b->c`` and
     ``c->a``: ``(src=a, mid=b, dst=c)``.
 
-    The distinct edge set is counted first and broadcast to both joins when it
-    fits; beyond ``broadcast_limit`` rows the same joins run as shuffles.
+    Spark broadcasts the distinct edge set to both joins when its measured size is
+    below the session's broadcast threshold.
     """
     distinct = _pairs(edges, src, dst).distinct()
-    index = _maybe_broadcast(distinct, broadcast_limit)
+    index = distinct
     rows = edges.select(F.col(src).alias("src"), F.col(dst).alias("mid"))
     step = rows.join(index.select(F.col("src").alias("mid"), "dst"), "mid")
     closing = index.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -128,12 +120,12 @@ def triangle_count_shuffle(edges: DataFrame, max_id: int | None = 20_000, src: s
 
 
 def closed_path_weight_broadcast(
-    edges: DataFrame, src: str = SRC, dst: str = DST, broadcast_limit: int = BROADCAST_EDGE_LIMIT
+    edges: DataFrame, src: str = SRC, dst: str = DST
 ) -> DataFrame:
     """One row ``closed_paths``: the number of rows ``closed_paths_broadcast``
     returns, computed over distinct edges weighted by multiplicity."""
     w = _weighted(edges, src, dst)
-    index = _maybe_broadcast(w.select("src", "dst"), broadcast_limit)
+    index = w.select("src", "dst")
     step = w.select("src", F.col("dst").alias("mid"), "w").join(
         index.select(F.col("src").alias("mid"), "dst"), "mid"
     )
@@ -147,12 +139,11 @@ def triangle_count_broadcast(
     max_id: int | None = 50_000,
     src: str = SRC,
     dst: str = DST,
-    broadcast_limit: int = BROADCAST_EDGE_LIMIT,
 ) -> DataFrame:
     """``closed_paths`` and ``triangles`` where each distinct closing node counts
     once per edge row."""
     e = edges if max_id is None else induced_subgraph(edges, max_id, src, dst)
-    return _counts_row(closed_path_weight_broadcast(e, src, dst, broadcast_limit))
+    return _counts_row(closed_path_weight_broadcast(e, src, dst))
 
 
 def directed_cycle_triples(simple: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame:

@@ -286,16 +286,21 @@ def follower_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_job(spark, f"{folder}/count_lines.parquet", fresh_dir(spark, "histogram-quarantine"))
 
 
-def distribution_head_job(spark: SparkSession, lines_path: str, quarantine_dir: str, max_value: int = 10) -> DataFrame:
-    """``count,users`` lines with a count of at most ``max_value``, unsummed."""
+def distribution_head_job(
+    spark: SparkSession, lines_path: str, quarantine_dir: str, output: str, max_value: int = 10
+) -> DataFrame:
+    """``count,users`` lines with a count of at most ``max_value``, unsummed, written to ``output``."""
     staged = _stage(parse_frequency_pairs(load_lines(spark, lines_path, "grouped/")), quarantine_dir)
     head = degrees.distribution_head(valid_rows(staged, "followers", "users"), "followers", max_value)
-    return _finish(head.select("followers", "users"), staged)
+    head.select("followers", "users").write.parquet(output)
+    staged.unpersist()
+    return spark.read.schema("followers long, users long").parquet(output)
 
 
 def follower_distribution_head_job(spark: SparkSession, folder: str) -> DataFrame:
     """Low end of the distribution from the ``grouped/`` files of ``count_lines``."""
-    return distribution_head_job(spark, f"{folder}/count_lines.parquet", fresh_dir(spark, "head-quarantine"))
+    quarantine_dir, output = fresh_dir(spark, "head-quarantine"), fresh_dir(spark, "distribution-head")
+    return distribution_head_job(spark, f"{folder}/count_lines.parquet", quarantine_dir, output)
 
 
 def statistics_chain_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:

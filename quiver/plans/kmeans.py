@@ -92,8 +92,8 @@ def kmeans_unseeded_sample(spark: SparkSession, folder: str, percent: float = 10
     of users (a new draw on every run), then iterated over all of them."""
     points = follower_points(spark, folder)
     sample = relational.bernoulli_sample(points, percent / 100.0, seed=None)
-    if sample.limit(1).count() == 0:
-        sample = points
+    if sample.isEmpty():
+        raise ValueError(f"a {percent}% sample of the users is empty; draw again or take a larger one")
     return clustering.kmeans(points, _seeds(sample, "spread"))
 
 

@@ -19,11 +19,19 @@ from quiver.streaming.follower_counts import (
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
 
 
+def _table_files(folder: str, name: str) -> str:
+    """A pattern for the table ``name``, which may be one Parquet file or a folder of them.
+
+    Streams take a single file only by a pattern.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def follower_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user follower counts kept current over the stream of follow rows."""
     work = fresh_dir(spark, "follower-stream")
     query = start_follower_count_stream(
-        spark, folder, f"{work}/results", f"{work}/checkpoint", file_glob="follows.parquet"
+        spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return current_follower_counts(spark, f"{work}/results")
@@ -33,7 +41,7 @@ def degree_histogram_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The four-bin follower histogram kept current over the stream."""
     work = fresh_dir(spark, "histogram-stream")
     query = start_follower_count_stream(
-        spark, folder, f"{work}/results", f"{work}/checkpoint", f"{work}/histogram", file_glob="follows.parquet"
+        spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint", f"{work}/histogram"
     )
     query.awaitTermination()
     return current_histogram(spark, f"{work}/histogram")
@@ -43,7 +51,7 @@ def edge_lines_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges of the raw edge lines, ingested exactly once by a stream."""
     work = fresh_dir(spark, "edge-ingest")
     query = start_edge_ingest(
-        spark, folder, f"{work}/edges", f"{work}/quarantine", f"{work}/checkpoint", file_glob="follow_lines.parquet"
+        spark, _table_files(folder, "follow_lines"), f"{work}/edges", f"{work}/quarantine", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return ingested_edges(spark, f"{work}/edges")

@@ -21,15 +21,15 @@ def write_delimited(
 ) -> None:
     """Write every column of ``df`` as headerless ``sep``-separated lines.
 
-    With ``single_file`` the lines go to one part file; with ``order_by`` they
-    are in that order.  The sort itself runs range-partitioned in parallel; only
-    the final concatenation of the sorted ranges is a single task, which is what
-    one ordered file needs.
+    With ``order_by`` the lines are in that order.  With ``single_file`` they go to one
+    part file, which one task sorts (spilling to disk) and writes.
     """
-    ordered = df.orderBy(*order_by) if order_by else df
-    lines = ordered.select(delimited_line(df.columns, sep).alias("value"))
     if single_file:
-        lines = lines.coalesce(1)
+        df = df.repartition(1)
+        df = df.sortWithinPartitions(*order_by) if order_by else df
+    elif order_by:
+        df = df.orderBy(*order_by)
+    lines = df.select(delimited_line(df.columns, sep).alias("value"))
     lines.write.mode(mode).text(path)
 
 

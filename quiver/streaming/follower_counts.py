@@ -29,11 +29,6 @@ from quiver.operators import degrees
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _glob(file_glob: str | None) -> dict[str, str]:
-    """Reader options that keep only the files of ``source`` matching a glob."""
-    return {"pathGlobFilter": file_glob} if file_glob else {}
-
-
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -105,15 +100,14 @@ def start_follower_count_stream(
     histogram_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Stream the follow rows under ``source`` (Parquet files) into per-user
     counts upserted into ``results_dir`` and, with ``histogram_dir``, a
     histogram version per batch.  ``checkpoint_dir`` holds the offsets and the
     aggregation state; restarting with the same folders resumes where the
     last run stopped."""
-    schema = spark.read.options(**_glob(file_glob)).parquet(source).schema
-    reader = spark.readStream.schema(schema).options(**_glob(file_glob))
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     follows = reader.parquet(source)

@@ -20,11 +20,6 @@ from quiver.sources import parse_edges, quarantine, valid_rows
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _glob(file_glob: str | None) -> dict[str, str]:
-    """Reader options that keep only the files of ``source`` matching a glob."""
-    return {"pathGlobFilter": file_glob} if file_glob else {}
-
-
 def start_edge_ingest(
     spark: SparkSession,
     source: str,
@@ -33,11 +28,10 @@ def start_edge_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; see the module docstring."""
-    schema = spark.read.options(**_glob(file_glob)).parquet(source).schema
-    reader = spark.readStream.schema(schema).options(**_glob(file_glob))
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = parse_edges(reader.parquet(source).select("line_id", "file", "line_no", "line"))

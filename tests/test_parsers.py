@@ -1,7 +1,9 @@
 """Line rules of the raw text formats, on small made-up lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from quiver.functions.parse import finite_double, strict_long
 from quiver.sources import (
     parse_count_pairs,
     parse_edges,
@@ -94,3 +96,9 @@ def test_every_line_lands_once(spark, parser):
     parsed = parser(lines(spark, texts))
     valid = parsed.filter("status = 'valid'").count()
     assert valid + quarantine(parsed).count() == len(texts)
+
+
+def test_numbers_end_at_the_very_end(spark):
+    rows = [("7",), ("7\r",), ("7\n",), ("1.5",), ("1.5\r",), ("1.5\n",)]
+    df = spark.createDataFrame(rows, "t string").select(strict_long(F.col("t")), finite_double(F.col("t")))
+    assert [tuple(r) for r in df.collect()] == [(7, 7.0), (None, None), (None, None), (None, 1.5), (None, None), (None, None)]

@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quiver.operators import degrees
+from quiver.plans import streams
 from quiver.sources import load_follows
 from quiver.streaming.follower_counts import current_follower_counts, current_histogram, start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
@@ -53,3 +54,10 @@ def test_ingest_writes_each_line_once_across_restarts(spark, sf001, tmp_path):
     total = got.count() + spark.read.parquet(quarantine).count()
     assert total == lines.count()
     assert got.select("line_id").distinct().count() == got.count()
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
+    follows = spark.read.parquet(f"{sf001}/follows.parquet").limit(3000).cache()
+    follows.repartition(3).write.parquet(f"{tmp_path}/follows.parquet")
+    found = {r.followed_id: r.followers for r in streams.follower_count_stream(spark, str(tmp_path)).collect()}
+    assert found == {r.followed_id: r["count"] for r in follows.groupBy("followed_id").count().collect()}
