@@ -105,8 +105,6 @@ def closed_path_weight_shuffle(edges: DataFrame, src: str = SRC, dst: str = DST)
     w = _weighted(edges, src, dst)
     first = w.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
     second = w.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
-    # Distinct weighted edges keep this join small; adaptive execution splits
-    # a skewed middle node at run time.
     paths = first.join(second, "mid")
     closed = paths.join(_closing(w, "src", "dst"), ["src", "dst"], "left_semi")
     return closed.agg(F.sum(F.col("w1") * F.col("w2")).alias("closed_paths"))

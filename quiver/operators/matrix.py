@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.operators.relational import grid_join
 from quiver.operators.skew import balanced_join
 
 
@@ -35,28 +34,20 @@ def partial_products(a: DataFrame, b: DataFrame | None = None) -> DataFrame:
     return balanced_join(left, right, "k").select("i", "k", "j", (F.col("x") * F.col("y")).alias("v"))
 
 
-def _product_outer(a: DataFrame, b: DataFrame) -> DataFrame:
+def _summands(a: DataFrame, b: DataFrame, grid: tuple[int, int] | None) -> DataFrame:
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("x"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("y"))
-    # Operands are already collapsed to one entry per cell; adaptive execution
-    # splits a skewed inner index at run time, and ``grid`` spreads it by design.
-    return left.join(right, "k").select("i", "j", (F.col("x") * F.col("y")).alias("v"))
-
-
-def _product_grid(a: DataFrame, b: DataFrame, rows: int, cols: int) -> DataFrame:
-    left = a.select(F.col("i"), F.col("j").alias("k_l"), F.col("v").alias("x"))
-    right = b.select(F.col("i").alias("k_r"), F.col("j"), F.col("v").alias("y"))
-    pairs = grid_join(left, right, F.col("k_l") == F.col("k_r"), rows, cols)
-    return pairs.select("i", "j", (F.col("x") * F.col("y")).alias("v"))
+    return balanced_join(left, right, "k", grid).select("i", "j", (F.col("x") * F.col("y")).alias("v"))
 
 
 def products(a: DataFrame, b: DataFrame, strategy: str = "outer", rows: int = 15, cols: int = 15) -> DataFrame:
     """Unsummed products ``(i, j, v)`` of every entry pair meeting on the inner
-    index, paired by an equi-join (``outer``) or a grid join (``grid``)."""
+    index.  A hot index is dealt over as many blocks as it needs (``outer``) or over a
+    grid of at most ``rows`` by ``cols`` (``grid``)."""
     if strategy == "outer":
-        return _product_outer(a, b)
+        return _summands(a, b, None)
     if strategy == "grid":
-        return _product_grid(a, b, rows, cols)
+        return _summands(a, b, (rows, cols))
     raise ValueError(f"unknown strategy {strategy!r}; use 'outer' or 'grid'")
 
 
@@ -71,8 +62,8 @@ def matmul(
     """Sparse product ``A x B`` (``A x A`` when ``b`` is omitted).
 
     ``outer`` (column-by-row) joins ``A`` columns with ``B`` rows on the inner
-    index; ``grid`` (row-by-column) runs the same pairing as a 1-Bucket grid
-    join, which spreads a hot inner index over ``rows * cols`` tasks.  Both
+    index; ``grid`` (row-by-column) runs the same pairing with a hot inner index
+    spread over a grid of at most ``rows * cols`` cells.  Both
     first collapse repeated coordinates (their values add, so the product is
     unchanged), then sum the products per cell with partial aggregation.
     ``max_index`` crops both operands first.  Cells whose products cancel keep

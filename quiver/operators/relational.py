@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.sampling import keyed_fraction_hit
+from quiver.operators.skew import balanced_join
 
 GRID_SEED = 42
 
@@ -46,7 +45,6 @@ def grid_join(
     condition: Column,
     rows: int = 15,
     cols: int = 15,
-    on: Sequence[tuple[str, str]] = (),
     seed: int = GRID_SEED,
 ) -> DataFrame:
     """1-Bucket theta join (Okcan and Riedewald, SIGMOD 2011).
@@ -57,9 +55,8 @@ def grid_join(
     pair therefore meets in exactly one cell, where ``condition`` is tested.
     Even a single hot key is spread over ``rows * cols`` tasks.
 
-    ``on`` adds equality keys (pairs of left/right column names) to the cell
-    key, for conditions that imply an equality or a band.  Column names of the
-    two sides must be distinct; ``condition`` refers to them by name.
+    Column names of the two sides must be distinct; ``condition`` refers to them
+    by name.  Where it implies an equality, ``balanced_join`` copies far less.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
@@ -75,8 +72,6 @@ def grid_join(
         .withColumn("_gr_r", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
     )
     keys = (F.col("_gl_r") == F.col("_gr_r")) & (F.col("_gl_c") == F.col("_gr_c"))
-    for lk, rk in on:
-        keys = keys & (F.col(lk) == F.col(rk))
     joined = lrep.join(rrep, keys & condition, "inner")
     return joined.select(*left.columns, *right.columns)
 
@@ -87,20 +82,17 @@ def band_join(
     left_value: str,
     right_value: str,
     width: float,
-    rows: int = 15,
-    cols: int = 15,
 ) -> DataFrame:
     """Pairs with ``|left_value - right_value| < width`` (strict).
 
     Values are cut into bands of ``width``; a matching pair lies in the same or
     an adjacent band, so each right row is offered to three bands and the join
-    is an equality on the band plus the grid cell, followed by the exact test.
-    Null values match nothing.
+    is an equality on the band followed by the exact test.  Crowded bands are split
+    over tasks.  Null values match nothing.
     """
     lband = F.floor(F.col(left_value) / F.lit(width)).cast("bigint")
     rband = F.floor(F.col(right_value) / F.lit(width)).cast("bigint")
-    lb = left.withColumn("_band_l", lband)
-    rb = right.withColumn("_band_r", F.explode(F.array(rband - 1, rband, rband + 1)))
-    cond = F.abs(F.col(left_value) - F.col(right_value)) < F.lit(width)
-    out = grid_join(lb, rb, cond, rows, cols, on=[("_band_l", "_band_r")])
-    return out.select(*left.columns, *right.columns)
+    lb = left.withColumn("_band", lband)
+    rb = right.withColumn("_band", F.explode(F.array(rband - 1, rband, rband + 1)))
+    close = F.abs(F.col(left_value) - F.col(right_value)) < F.lit(width)
+    return balanced_join(lb, rb, "_band").where(close).select(*left.columns, *right.columns)

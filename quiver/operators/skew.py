@@ -1,64 +1,52 @@
-"""Equi-joins that split hot keys across tasks.
-
-An equi-join sends every row of a key to one task, so a key that carries a
-large share of the join's work (a followed account with a tenth of all
-follows, a dense matrix column) makes one task do that share alone.  Here the
-work of each key - left rows times right rows - is measured first with two
-small aggregates; keys whose work exceeds a fair share per task are *salted*:
-their left rows are spread over ``s`` buckets by a hash of the row and their
-right rows are copied into all ``s`` buckets, so each pair still meets exactly
-once while the key's work is split ``s`` ways.
-
-Only the hot keys and their bucket counts reach the driver: at most
-``2 * spark.sql.shuffle.partitions`` keys can each exceed half a task's share.
+"""Equi-join that splits hot keys of either side across tasks.
+
+An equi-join sends every row of a key to one task, so a key that carries a large share
+of the pairs (a followed account with a tenth of all follows, a dense matrix column)
+makes one task do that share alone.  Here the pairs of a key form a rectangle of left
+rows by right rows, which is cut into blocks of ``BLOCK_ROWS`` rows a side.  Each row is
+copied once for every block of the other side, so each pair meets exactly once and no
+block has more than about ``BLOCK_ROWS`` squared pairs, whatever the size of the key.
+The copies are few beside the pairs: one for every ``BLOCK_ROWS`` of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+BLOCK_ROWS = 256
+
 
+def block_counts(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None) -> DataFrame:
+    """``on, _lefts, _rights``: the blocks a side of each key that needs more than one.
+
+    ``grid`` gives the most blocks for the left and for the right side.
+    """
 
-def hot_keys(left: DataFrame, right: DataFrame, on: str, tasks: int | None = None) -> dict:
-    """``{key: buckets}`` for the keys whose join work exceeds half a task's
-    fair share (total work / ``tasks``)."""
-    spark = left.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lc = left.groupBy(on).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(on).agg(F.count(F.lit(1)).alias("_r"))
-    # One row per key; kept for the two small passes below.
-    work = lc.join(rc, on).select(on, "_l", (F.col("_l") * F.col("_r")).alias("_w")).persist()
-    try:
-        total = work.agg(F.sum("_w")).first()[0] or 0
-        if total == 0:
-            return {}
-        share = max(total // (2 * tasks), 1)
-        heavy = work.filter(F.col("_w") > share).orderBy(F.col("_w").desc()).limit(2 * tasks).collect()
-    finally:
-        work.unpersist()
-    return {r[on]: int(min(r["_l"], -(-r["_w"] // share), tasks)) for r in heavy if r["_l"] > 1}
+    def sized(rows: DataFrame, name: str, most: int | None) -> DataFrame:
+        blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)
+        return rows.groupBy(on).agg((F.least(blocks, F.lit(most)) if most else blocks).cast("int").alias(name))
 
+    rows, cols = grid or (None, None)
+    both = sized(left, "_lefts", rows).join(sized(right, "_rights", cols), on)
+    return both.where((F.col("_lefts") > 1) | (F.col("_rights") > 1))
 
-def balanced_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", tasks: int | None = None) -> DataFrame:
-    """``left.join(right, on, how)`` with hot keys of ``on`` split over tasks.
 
-    ``how`` is ``inner`` or ``left_semi`` (each left row still meets every
-    matching right row exactly once).  Without hot keys this is the plain join.
+def balanced_join(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None) -> DataFrame:
+    """``left.join(right, on)`` with the pairs of each key dealt over blocks.
+
+    A row's block follows from a hash of its values, so a task that runs again deals it
+    alike; equal rows share a block.  Other columns of the two sides need distinct names.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError("balanced_join supports inner and left_semi joins")
-    heavy = hot_keys(left, right, on, tasks)
-    if not heavy:
-        return left.join(right, on, how)
-    keys = list(heavy)
-    buckets = F.element_at(
-        F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(heavy[k]))]), F.col(on)
-    )
-    is_hot = F.col(on).isin(keys)
-    lsalt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), buckets)).otherwise(F.lit(0))
-    rsalt = F.explode(F.when(is_hot, F.sequence(F.lit(0), (buckets - 1).cast("int"))).otherwise(F.array(F.lit(0))))
-    salted_left = left.withColumn(SALT, lsalt.cast("int"))
-    salted_right = right.withColumn(SALT, rsalt)
-    return salted_left.join(salted_right, [on, SALT], how).drop(SALT)
+    blocks = block_counts(left, right, on, grid)
+
+    def dealt(rows: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        def count(name: str) -> Column:
+            return F.coalesce(name, F.lit(1))
+
+        block = F.pmod(F.xxhash64(*rows.columns), count(own[0])).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), count(other[0]) - 1))
+        return rows.join(blocks, on, "left").select(*rows.columns, block.alias(own[1]), copies.alias(other[1]))
+
+    lefts, rights = ("_lefts", "_left"), ("_rights", "_right")
+    return dealt(left, lefts, rights).join(dealt(right, rights, lefts), [on, "_left", "_right"]).drop("_left", "_right")

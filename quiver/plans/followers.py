@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import degrees, relational
-from quiver.sources import load_edges, load_follows, load_lines, parse_edges_text_ids, valid_rows
+from quiver.sources import load_edges, load_follows, load_lines, parse_edges_text_ids, set_aside, valid_rows
 from quiver.sources.sinks import delimited_line
 from quiver.session import fresh_dir
 
@@ -102,7 +102,8 @@ SELECT tok[2] AS followed, count(*) AS followers FROM t WHERE len(tok) >= 2 GROU
 
 def follower_count_text_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Followers per followed id taken verbatim as text (``007`` and ``7`` differ)."""
-    parsed = parse_edges_text_ids(load_lines(spark, f"{folder}/follow_lines.parquet"))
+    lines = load_lines(spark, f"{folder}/follow_lines.parquet")
+    parsed = set_aside(parse_edges_text_ids(lines), fresh_dir(spark, "rejected-edges"))
     return degrees.follower_count(valid_rows(parsed, "followed"), key="followed")
 
 

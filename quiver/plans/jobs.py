@@ -1,11 +1,10 @@
 """Batch jobs over raw text lines.
 
-Every job reads a lines table (``line_id, file, line_no, line``), splits it
-into records and a quarantine of the lines that gave none (with the reason),
-and writes its stages as headerless text.  Parsing is pure column
-expressions; the parsed lines are persisted once so that writing the
-quarantine and the results does not scan the input twice.  Each job returns
-its final result as a DataFrame.
+Every job reads text files or a lines table (``line_id, file, line_no, line``),
+splits the lines into records and a quarantine of those that gave none (with the
+reason), and writes its stages as headerless text.  Parsing is pure column
+expressions, cheap enough to repeat for the quarantine and the results; the input
+is never cached.  Each job returns its final result as a DataFrame.
 
 The functions named after a query (``follower_count_job`` and so on) run the
 job on the tables in a folder and write under a fresh folder inside the
@@ -14,7 +13,6 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from quiver.sources import (
     parse_product_cells,
     parse_values,
     quarantine,
+    set_aside,
     valid_rows,
     write_delimited,
     write_matrix,
@@ -55,7 +54,8 @@ WHERE len(f) = 2 AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2],
 
 def read_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges of the raw edge lines under the strict two-field rule."""
-    return valid_rows(parse_edges(_lines(spark, folder, "follow_lines")), "follower_id", "followed_id")
+    parsed = set_aside(parse_edges(_lines(spark, folder, "follow_lines")), fresh_dir(spark, "rejected-edges"))
+    return valid_rows(parsed, "follower_id", "followed_id")
 
 
 READ_EDGES_LENIENT_SQL = f"""
@@ -68,7 +68,8 @@ WHERE len(t) >= 2 AND regexp_full_match(t[1], {_INT}) AND regexp_full_match(t[2]
 
 def read_edges_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges from the first two non-empty comma-separated tokens."""
-    return valid_rows(parse_edges_lenient(_lines(spark, folder, "follow_lines")), "follower_id", "followed_id")
+    parsed = set_aside(parse_edges_lenient(_lines(spark, folder, "follow_lines")), fresh_dir(spark, "rejected-edges"))
+    return valid_rows(parsed, "follower_id", "followed_id")
 
 
 EDGE_LINE_QUARANTINE_SQL = f"""
@@ -96,7 +97,7 @@ WHERE len(f) >= 2 AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2]
 
 def read_count_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ``user,count`` pairs from the files under ``counts/``."""
-    parsed = parse_count_pairs(_lines(spark, folder, "count_lines", "counts/"))
+    parsed = set_aside(parse_count_pairs(_lines(spark, folder, "count_lines", "counts/")), fresh_dir(spark, "rejected-counts"))
     return valid_rows(parsed, "user_id", "followers")
 
 
@@ -111,7 +112,7 @@ WHERE len(f) >= 2 AND regexp_full_match(f[1], {_INT}) AND regexp_full_match(f[2]
 
 def read_frequency_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ``count,users`` pairs from the files under ``grouped/``."""
-    parsed = parse_frequency_pairs(_lines(spark, folder, "count_lines", "grouped/"))
+    parsed = set_aside(parse_frequency_pairs(_lines(spark, folder, "count_lines", "grouped/")), fresh_dir(spark, "rejected-frequencies"))
     return valid_rows(parsed, "followers", "users")
 
 
@@ -131,7 +132,7 @@ SELECT line_id, value FROM v WHERE isfinite(value)
 
 def read_values(spark: SparkSession, folder: str) -> DataFrame:
     """Finite decimal values, one per valid line of ``value_lines``."""
-    return valid_rows(parse_values(_lines(spark, folder, "value_lines")), "value")
+    return valid_rows(set_aside(parse_values(_lines(spark, folder, "value_lines")), fresh_dir(spark, "rejected-values")), "value")
 
 
 POINT_VALUE_FREQUENCY_SQL = f"""
@@ -174,7 +175,8 @@ SELECT line_id, i, j, v FROM e
 
 def read_matrix_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ``row col value`` entries from the files under ``entries/``."""
-    return valid_rows(parse_matrix_entries(_lines(spark, folder, "matrix_lines", "entries/")), "i", "j", "v")
+    parsed = set_aside(parse_matrix_entries(_lines(spark, folder, "matrix_lines", "entries/")), fresh_dir(spark, "rejected-entries"))
+    return valid_rows(parsed, "i", "j", "v")
 
 
 _CELL_CTE = f"""
@@ -196,32 +198,22 @@ SELECT line_id, i, j, v FROM c
 
 def read_product_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ``row:col,value`` cells from the files under ``cells/``."""
-    return valid_rows(parse_product_cells(_lines(spark, folder, "matrix_lines", "cells/")), "i", "j", "v")
+    parsed = set_aside(parse_product_cells(_lines(spark, folder, "matrix_lines", "cells/")), fresh_dir(spark, "rejected-cells"))
+    return valid_rows(parsed, "i", "j", "v")
 
 
 # -- jobs ------------------------------------------------------------------------
 
 
-def _stage(parsed: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Persist the parsed lines and write their quarantine; returns the
-    persisted parse so later stages reuse it instead of rescanning.  Valid
-    lines drop their text first, keeping the cached copy small."""
-    slim = parsed.withColumn("line", F.when(F.col("status") != "valid", F.col("line")))
-    staged = slim.persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine(staged).write.mode("overwrite").parquet(quarantine_dir)
-    return staged
-
-
 def _read_pairs(spark: SparkSession, path: str, a: str, b: str, sep: str = ",") -> DataFrame:
     return spark.read.schema(f"{a} bigint, {b} bigint").option("sep", sep).csv(path)
 
 
 def count_followers_job(spark: SparkSession, lines_path: str, output: str, quarantine_dir: str | None = None) -> DataFrame:
     """Raw edge lines (lenient rule) to ``user,count`` lines in ``output``."""
-    staged = _stage(parse_edges_lenient(load_lines(spark, lines_path)), quarantine_dir or f"{output}-quarantine")
+    staged = set_aside(parse_edges_lenient(load_lines(spark, lines_path)), quarantine_dir or f"{output}-quarantine")
     counts = degrees.follower_count(valid_rows(staged, "followed_id"))
     write_delimited(counts.select("followed_id", "followers"), output)
-    staged.unpersist()
     return _read_pairs(spark, output, "followed_id", "followers")
 
 
@@ -241,9 +233,8 @@ def _write_sorted_counts(values: DataFrame, tiebreak: str, output: str) -> DataF
 def sort_counts_job(spark: SparkSession, lines_path: str, output: str, quarantine_dir: str | None = None) -> DataFrame:
     """``user,count`` lines to every count in descending order, ids dropped."""
     lines = load_lines(spark, lines_path, "counts/")
-    staged = _stage(parse_count_pairs(lines), quarantine_dir or f"{output}-quarantine")
+    staged = set_aside(parse_count_pairs(lines), quarantine_dir or f"{output}-quarantine")
     result = _write_sorted_counts(valid_rows(staged, "followers"), "line_id", output)
-    staged.unpersist()
     return result
 
 
@@ -255,10 +246,9 @@ def follower_count_sort_job(spark: SparkSession, folder: str) -> DataFrame:
 def frequency_job(spark: SparkSession, lines_path: str, output: str, quarantine_dir: str | None = None) -> DataFrame:
     """``user,count`` lines to ``count,users`` lines in one file."""
     lines = load_lines(spark, lines_path, "counts/")
-    staged = _stage(parse_count_pairs(lines), quarantine_dir or f"{output}-quarantine")
+    staged = set_aside(parse_count_pairs(lines), quarantine_dir or f"{output}-quarantine")
     freq = degrees.count_frequency(valid_rows(staged, "followers"))
     write_delimited(freq.select("followers", "users"), output, single_file=True)
-    staged.unpersist()
     return _read_pairs(spark, output, "followers", "users")
 
 
@@ -269,16 +259,8 @@ def follower_count_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_job(spark: SparkSession, lines_path: str, quarantine_dir: str) -> DataFrame:
     """``count,users`` lines summed into the four follower bins."""
-    staged = _stage(parse_frequency_pairs(load_lines(spark, lines_path, "grouped/")), quarantine_dir)
-    hist = degrees.degree_histogram(valid_rows(staged, "followers", "users"), "followers", "users")
-    return _finish(hist, staged)
-
-
-def _finish(result: DataFrame, staged: DataFrame) -> DataFrame:
-    """Materialise a small result (a few rows) and release the staged parse."""
-    rows = result.collect()
-    staged.unpersist()
-    return result.sparkSession.createDataFrame(rows, result.schema)
+    staged = set_aside(parse_frequency_pairs(load_lines(spark, lines_path, "grouped/")), quarantine_dir)
+    return degrees.degree_histogram(valid_rows(staged, "followers", "users"), "followers", "users")
 
 
 def follower_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,10 +272,9 @@ def distribution_head_job(
     spark: SparkSession, lines_path: str, quarantine_dir: str, output: str, max_value: int = 10
 ) -> DataFrame:
     """``count,users`` lines with a count of at most ``max_value``, unsummed, written to ``output``."""
-    staged = _stage(parse_frequency_pairs(load_lines(spark, lines_path, "grouped/")), quarantine_dir)
+    staged = set_aside(parse_frequency_pairs(load_lines(spark, lines_path, "grouped/")), quarantine_dir)
     head = degrees.distribution_head(valid_rows(staged, "followers", "users"), "followers", max_value)
     head.select("followers", "users").write.parquet(output)
-    staged.unpersist()
     return spark.read.schema("followers long, users long").parquet(output)
 
 
@@ -306,7 +287,7 @@ def follower_distribution_head_job(spark: SparkSession, folder: str) -> DataFram
 def statistics_chain_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """Raw edge lines to counts, sorted counts, frequencies and the histogram,
     each stage written under ``output``; returns the histogram."""
-    staged = _stage(parse_edges_lenient(load_lines(spark, lines_path)), f"{output}/quarantine")
+    staged = set_aside(parse_edges_lenient(load_lines(spark, lines_path)), f"{output}/quarantine")
     counts = degrees.follower_count(valid_rows(staged, "followed_id"))
     write_delimited(counts.select("followed_id", "followers"), f"{output}/counts")
     counts = _read_pairs(spark, f"{output}/counts", "followed_id", "followers")
@@ -315,7 +296,6 @@ def statistics_chain_job(spark: SparkSession, lines_path: str, output: str) -> D
     write_delimited(freq.select("followers", "users"), f"{output}/frequency", single_file=True)
     hist = degrees.degree_histogram(_read_pairs(spark, f"{output}/frequency", "followers", "users"), "followers", "users")
     write_delimited(hist, f"{output}/histogram", single_file=True)
-    staged.unpersist()
     return spark.read.schema("bucket int, label string, users bigint").csv(f"{output}/histogram")
 
 
@@ -327,14 +307,13 @@ def follower_statistics_chain_job(spark: SparkSession, folder: str) -> DataFrame
 def count_lines_chain_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """``user,count`` lines to sorted counts, frequencies and the histogram,
     each written under ``output``; returns the histogram."""
-    staged = _stage(parse_count_pairs(load_lines(spark, lines_path, "counts/")), f"{output}/quarantine")
+    staged = set_aside(parse_count_pairs(load_lines(spark, lines_path, "counts/")), f"{output}/quarantine")
     values = valid_rows(staged, "followers")
     _write_sorted_counts(values, "line_id", f"{output}/sorted")
     freq = degrees.count_frequency(values)
     write_delimited(freq.select("followers", "users"), f"{output}/frequency", single_file=True)
     hist = degrees.degree_histogram(_read_pairs(spark, f"{output}/frequency", "followers", "users"), "followers", "users")
     write_delimited(hist, f"{output}/histogram", single_file=True)
-    staged.unpersist()
     return spark.read.schema("bucket int, label string, users bigint").csv(f"{output}/histogram")
 
 
@@ -346,7 +325,7 @@ def count_lines_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def triangle_job(spark: SparkSession, lines_path: str, output: str, variant: str = "shuffle") -> DataFrame:
     """Directed 3-cycle counts of raw edge lines (strict rule), written as one
     ``closed_paths,triangles`` line and returned as one row."""
-    staged = _stage(parse_edges(load_lines(spark, lines_path)), f"{output}/quarantine")
+    staged = set_aside(parse_edges(load_lines(spark, lines_path)), f"{output}/quarantine")
     edges = valid_rows(staged, "follower_id", "followed_id")
     if variant == "shuffle":
         counts = graph.triangle_count_shuffle(edges, 20_000)
@@ -355,7 +334,6 @@ def triangle_job(spark: SparkSession, lines_path: str, output: str, variant: str
     else:
         raise ValueError(f"unknown variant {variant!r}")
     write_delimited(counts, f"{output}/counts", single_file=True)
-    staged.unpersist()
     return spark.read.schema("closed_paths bigint, triangles bigint").csv(f"{output}/counts")
 
 
@@ -369,9 +347,9 @@ def triangle_count_broadcast_job(spark: SparkSession, folder: str) -> DataFrame:
     return triangle_job(spark, f"{folder}/follow_lines.parquet", fresh_dir(spark, "triangles-broadcast"), "broadcast")
 
 
-def sum_cell_lines(lines: DataFrame) -> DataFrame:
-    """Parse product-cell lines and sum the values per cell."""
-    return matrix.sum_cells(valid_rows(parse_product_cells(lines), "i", "j", "v"))
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells ``i, j, v`` that a job wrote as text under ``path``."""
+    return valid_rows(parse_product_cells(load_lines(spark, path)), "i", "j", "v").drop("line_id")
 
 
 def matrix_square_job(
@@ -389,26 +367,15 @@ def matrix_square_job(
     line to ``partials``; stage two reads those lines back, sums them per cell
     and writes ``row:col<sep>value`` lines to ``output``.
     """
-    staged = _stage(parse_matrix_entries(load_lines(spark, lines_path, "entries/")), f"{output}-quarantine")
+    staged = set_aside(parse_matrix_entries(load_lines(spark, lines_path, "entries/")), f"{output}-quarantine")
     a = valid_rows(staged, "i", "j", "v")
     if max_index is not None:
         a = matrix.crop_matrix(a, max_index)
     products = matrix.products(a, a, strategy)
     products.select(matrix_cell_line(" ").alias("value")).write.mode("overwrite").text(partials)
-    staged.unpersist()
-    cells = sum_cell_lines(read_text_lines_plain(spark, partials))
+    cells = matrix.sum_cells(read_cells(spark, partials))
     write_matrix(cells, output, sep)
-    return cells
-
-
-def read_text_lines_plain(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a lines DataFrame for re-parsing a stage's own output."""
-    return spark.read.text(path).select(
-        F.lit(0).cast("bigint").alias("line_id"),
-        F.lit(path).alias("file"),
-        F.lit(0).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    return read_cells(spark, output)
 
 
 def matrix_square_outer_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,11 +402,10 @@ SELECT i, j, CAST(sum(v) AS BIGINT) AS v FROM c GROUP BY i, j
 
 def cell_sum_job(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
     """Sum ``row:col,value`` cell lines per cell; quarantine bad lines."""
-    staged = _stage(parse_product_cells(load_lines(spark, lines_path, "cells/")), f"{output}-quarantine")
+    staged = set_aside(parse_product_cells(load_lines(spark, lines_path, "cells/")), f"{output}-quarantine")
     cells = matrix.sum_cells(valid_rows(staged, "i", "j", "v"))
     write_matrix(cells, output, ",")
-    staged.unpersist()
-    return sum_cell_lines(read_text_lines_plain(spark, output))
+    return read_cells(spark, output)
 
 
 def cell_lines_sum_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,23 +416,20 @@ def cell_lines_sum_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_edge_text(spark: SparkSession, lines_path: str, table: str, quarantine_dir: str) -> DataFrame:
     """Load raw edge lines into a typed edge table that reruns keep correct.
 
-    Both tables are partitioned by source file and written with dynamic
-    partition overwrite: a rerun - after a failure or on purpose - replaces
-    the partitions of the files it reads and never appends a second copy.
-    Files become visible only when a write commits.
+    The edge table and the quarantine are partitioned by source file and written with
+    dynamic partition overwrite, so a rerun replaces what it wrote for a file and never
+    appends a second copy.  Both get one row without a record for each file read: a
+    file whose lines all became valid, or all invalid, thus replaces its old rows too.
     """
-    parsed = parse_edges(load_lines(spark, lines_path)).persist(StorageLevel.MEMORY_AND_DISK)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    (
-        valid_rows(parsed, "file", "line_no", "follower_id", "followed_id")
-        .write.mode("overwrite")
-        .options(**dynamic)
-        .partitionBy("file")
-        .parquet(table)
-    )
-    quarantine(parsed).write.mode("overwrite").options(**dynamic).partitionBy("file").parquet(quarantine_dir)
-    parsed.unpersist()
-    return spark.read.parquet(table).select("line_id", "file", "line_no", "follower_id", "followed_id")
+    lines = load_lines(spark, lines_path)
+    parsed, files = parse_edges(lines), lines.select("file").distinct()
+    edges = valid_rows(parsed, "file", "line_no", "follower_id", "followed_id")
+    for rows, path in ((edges, table), (quarantine(parsed), quarantine_dir)):
+        marked = rows.unionByName(files, allowMissingColumns=True)
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
+    columns = "line_id long, file string, line_no int, follower_id long, followed_id long"
+    loaded = spark.read.schema(columns).parquet(table).where("follower_id is not null")
+    return loaded.select("line_id", "file", "line_no", "follower_id", "followed_id")
 
 
 def edge_text_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import clustering, degrees, relational
-from quiver.sources import load_edges, load_lines, load_table, parse_values, quarantine, valid_rows
+from quiver.sources import load_edges, load_lines, load_table, parse_values, set_aside, valid_rows
 from quiver.session import fresh_dir
 
 log = logging.getLogger(__name__)
@@ -124,15 +124,13 @@ def seed_job(
     """Seeds from raw points: quarantine bad lines to ``<output>/quarantine``,
     keep a keyed ``percent`` sample of lines, and write the seeds one per line
     to ``<output>/seeds``."""
-    parsed = _parsed_values(spark, lines_path).persist()
-    quarantine(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+    parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
     points = valid_rows(parsed, "value")
     if percent < 100:
         points = relational.keyed_sample(points, "line_id", percent / 100.0, SEED_SAMPLE)
     seeds = _seeds(points, mode, k)
     result = spark.createDataFrame(list(enumerate(seeds)), "cluster int, centroid double")
     _write_values(result, "centroid", f"{output}/seeds")
-    parsed.unpersist()
     return result
 
 
@@ -147,8 +145,7 @@ def kmeans_text_job(
     """Cluster raw points: quarantine bad lines, write the seeds, then each
     iteration's centroids to ``<output>/centroids/iteration=<t>``, log each
     SSE, and return every iteration's rows."""
-    parsed = _parsed_values(spark, lines_path).persist()
-    quarantine(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+    parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
     points = valid_rows(parsed, "value")
     seed_points = points if percent >= 100 else relational.keyed_sample(points, "line_id", percent / 100.0, SEED_SAMPLE)
     seeds = _seeds(seed_points, mode, k)
@@ -157,7 +154,6 @@ def kmeans_text_job(
     for t, sse in sorted({(r["iteration"], r["sse"]) for r in result.collect()}):
         log.info("k-means iteration %d: sse %.3f", t, sse)
     _write_iterations(result, ["iteration"], f"{output}/centroids")
-    parsed.unpersist()
     return result
 
 
@@ -178,11 +174,9 @@ def restart_job(spark: SparkSession, lines_path: str, saved: DataFrame, output:
     """Resume every saved run from its last iteration's centroids and write each
     resumed iteration's centroids to
     ``<output>/centroids/run_id=<run>/iteration=<t>``."""
-    parsed = _parsed_values(spark, lines_path).persist()
-    quarantine(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+    parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
     result = clustering.resume_runs(valid_rows(parsed, "value"), saved)
     _write_iterations(result, ["run_id", "iteration"], f"{output}/centroids")
-    parsed.unpersist()
     return result
 
 

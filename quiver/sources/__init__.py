@@ -14,16 +14,14 @@ from quiver.sources.lines import (
     parse_product_cells,
     parse_values,
     quarantine,
-    read_text_lines,
-    rejected,
     valid_rows,
 )
 from quiver.sources.sinks import (
     delimited_line,
     matrix_cell_line,
+    set_aside,
     write_delimited,
     write_matrix,
-    write_table,
 )
 from quiver.sources.tables import load_edges, load_follows, load_matrix, load_table, table_path
 
@@ -47,11 +45,9 @@ __all__ = [
     "parse_product_cells",
     "parse_values",
     "quarantine",
-    "read_text_lines",
-    "rejected",
+    "set_aside",
     "table_path",
     "valid_rows",
     "write_delimited",
     "write_matrix",
-    "write_table",
 ]

@@ -41,35 +41,22 @@ VALID, SKIPPED, INVALID = "valid", "skipped", "invalid"
 
 
 def load_lines(spark: SparkSession, path: str, file_prefix: str | None = None) -> DataFrame:
-    """Read a lines table (Parquet with ``line_id, file, line_no, line``).
+    """Read raw lines from a lines table (``*.parquet``) or from headerless text files.
 
-    ``file_prefix`` keeps only lines of files under that folder, e.g. ``counts/``;
-    the predicate is pushed into the Parquet scan.
+    A lines table has ``line_id, file, line_no, line``; ``file_prefix`` keeps only the
+    lines of files under that folder, e.g. ``counts/``, which is pushed into the scan.
+    Text files are all read.  Their lines have no number, and ``line_id`` follows from
+    the file and the text, so it is the same on every run; equal lines of a file share it.
     """
+    if not path.rstrip("/").endswith(".parquet"):
+        text = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+        return text.select(F.xxhash64("file", "line").alias("line_id"), "file", F.lit(None).cast("int").alias("line_no"), "line")
     df = spark.read.parquet(path).select("line_id", "file", "line_no", "line")
     if file_prefix is not None:
         df = df.filter(F.col("file").startswith(file_prefix))
     return df
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read headerless text files as a lines DataFrame.
-
-    Spark's text source does not report line numbers, so ``line_no`` is null and
-    ``line_id`` is a hash of the file name and the line's position in its split;
-    use a lines table when stable line ids matter.
-    """
-    df = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
-    return df.select(
-        F.xxhash64("file", F.monotonically_increasing_id()).alias("line_id"),
-        "file",
-        F.lit(None).cast("int").alias("line_no"),
-        "line",
-    )
-
-
 def _status(skip: Column, valid: Column) -> Column:
     return F.when(skip, F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
 
@@ -197,7 +184,3 @@ def quarantine(parsed: DataFrame) -> DataFrame:
         "line_id", "file", "line_no", "line", F.col("status").alias("reason")
     )
 
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """Only the ``invalid`` lines (well-shaped but unparseable)."""
-    return quarantine(parsed).filter(F.col("reason") == INVALID)

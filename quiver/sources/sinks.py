@@ -1,10 +1,12 @@
-"""Writers for the headerless text formats and for typed result tables."""
+"""Writers for the headerless text formats and for rejected lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiver.sources.lines import quarantine
+
 
 def delimited_line(columns: list[str | Column], sep: str = ",") -> Column:
     """One text line from ``columns``: decimal numbers, ``sep`` between them."""
@@ -45,9 +47,10 @@ def write_matrix(m: DataFrame, path: str, sep: str = ",", mode: str = "overwrite
     m.select(matrix_cell_line(sep).alias("value")).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a typed result or quarantine table as Parquet."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def set_aside(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the lines of ``parsed`` that gave no record, with the reason; returns ``parsed``.
+
+    Nothing is cached: later stages read the source again, with only the columns they need.
+    """
+    quarantine(parsed).write.mode("overwrite").parquet(path)
+    return parsed

@@ -87,3 +87,44 @@ def test_kmeans_job_writes_iterations(spark, sf001, tmp_path):
     for t in iterations:
         folder = os.path.join(out, "centroids", f"iteration={t}")
         assert len(read_text(folder)) == result.filter(f"iteration = {t}").count()
+
+
+def test_edge_text_load_leaves_no_row_of_an_earlier_version_of_a_file(spark, tmp_path):
+    table, rejected = str(tmp_path / "edges"), str(tmp_path / "rejected")
+
+    def load(name, *texts):
+        path = str(tmp_path / f"{name}.parquet")
+        rows = [(n, "2024-01-01", n, text) for n, text in enumerate(texts)]
+        spark.createDataFrame(rows, "line_id long, file string, line_no int, line string").write.parquet(path)
+        loaded = jobs.load_edge_text(spark, path, table, rejected)
+        assert dict(loaded.dtypes)["file"] == "string"
+        bad = spark.read.parquet(rejected).where("reason is not null")
+        return sorted(r.line_id for r in loaded.collect()), sorted(r.line_id for r in bad.collect())
+
+    assert load("first", "1,2", "3,4") == ([0, 1], [])
+    assert load("second", "a,b", "3") == ([], [0, 1])
+    assert load("third", "1,2", "x,y") == ([0], [1])
+
+
+def test_jobs_read_folders_of_text(spark, tmp_path):
+    source = tmp_path / "lines"
+    source.mkdir()
+    (source / "a.txt").write_text("1,2\n3,2\nonly\n")
+    (source / "b.txt").write_text("2,7\n,,\n")
+    runs = []
+    for name in ("first", "second"):
+        counts = jobs.count_followers_job(spark, str(source), str(tmp_path / name))
+        assert sorted(map(tuple, counts.collect())) == [(2, 2), (7, 1)]
+        runs.append(sorted(map(tuple, spark.read.parquet(f"{tmp_path / name}-quarantine").collect())))
+    assert runs[0] == runs[1] and {r[3] for r in runs[0]} == {"only", ",,"}
+
+
+def test_head_and_histogram_of_written_frequencies(spark, tmp_path):
+    path = str(tmp_path / "frequencies.parquet")
+    texts = ["1,5", "10 4", "11,3", "10,2", "bad,1"]
+    rows = [(n, "grouped/part", n, text) for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, "line_id long, file string, line_no int, line string").write.parquet(path)
+    head = jobs.distribution_head_job(spark, path, str(tmp_path / "bad"), str(tmp_path / "head"))
+    assert sorted(map(tuple, head.collect())) == [(1, 5), (10, 2), (10, 4)]
+    histogram = jobs.histogram_job(spark, path, str(tmp_path / "worse"))
+    assert histogram.agg({"users": "sum"}).first()[0] == 14
