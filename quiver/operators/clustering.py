@@ -14,10 +14,10 @@ users there are; the result is the same as iterating over the raw points.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.ranking import with_positions
@@ -155,6 +155,7 @@ def lloyd_runs(
     starts: dict[str, tuple[int, Iterable[float]]],
     last_iteration: int = MAX_ITERATIONS - 1,
     epsilon: float = EPSILON,
+    save: Callable[[list[tuple]], None] | None = None,
 ) -> list[tuple]:
     """Iterate several independent runs over the same weighted points.
 
@@ -164,7 +165,8 @@ def lloyd_runs(
     when it has none.  A run stops after iteration ``t`` when
     ``|sse_t - sse_(t-1)| < epsilon`` (``sse`` before its first iteration is 0)
     or when ``t`` reaches ``last_iteration``.  Returns rows
-    ``(run, iteration, cluster, centroid, size, sse)``.
+    ``(run, iteration, cluster, centroid, size, sse)``; ``save`` gets those of each
+    step before the next one starts.
     """
     active = {
         run: (first, sorted(set(float(c) for c in cents)), 0.0)
@@ -174,7 +176,7 @@ def lloyd_runs(
     out: list[tuple] = []
     while active:
         stats = _step_stats(wpoints, {run: cents for run, (_, cents, _) in active.items()})
-        following = {}
+        following, done = {}, len(out)
         for run, (t, cents, previous) in active.items():
             per_cluster = [stats.get((run, idx), (0.0, 0, 0.0)) for idx in range(len(cents))]
             sse = float(sum(err for _, _, err in per_cluster))
@@ -185,6 +187,8 @@ def lloyd_runs(
             )
             if abs(sse - previous) >= epsilon and t < last_iteration:
                 following[run] = (t + 1, sorted(set(updated)), sse)
+        if save:
+            save(out[done:])
         active = following
     return out
 
@@ -195,16 +199,21 @@ def kmeans(
     value: str = "value",
     max_iter: int = MAX_ITERATIONS,
     epsilon: float = EPSILON,
+    save: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Lloyd's algorithm from ``seeds`` over all points; one row per iteration
-    and cluster: ``iteration, cluster, centroid (new), size, sse``."""
+    and cluster: ``iteration, cluster, centroid (new), size, sse``.  ``save`` gets the
+    rows of each iteration before the next one starts."""
+
+    def table(rows: list[tuple]) -> DataFrame:
+        return points.sparkSession.createDataFrame([r[1:] for r in rows], KMEANS_SCHEMA)
+
     wpoints = weighted_points(points, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = lloyd_runs(wpoints, {"": (0, list(seeds))}, max_iter - 1, epsilon)
+        rows = lloyd_runs(wpoints, {"": (0, list(seeds))}, max_iter - 1, epsilon, save and (lambda step: save(table(step))))
     finally:
         wpoints.unpersist()
-    spark: SparkSession = points.sparkSession
-    return spark.createDataFrame([r[1:] for r in rows], KMEANS_SCHEMA)
+    return table(rows)
 
 
 def resume_runs(
@@ -213,23 +222,29 @@ def resume_runs(
     value: str = "value",
     max_iter: int = MAX_ITERATIONS,
     epsilon: float = EPSILON,
+    save: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Continue every saved run from the centroids of its highest iteration.
 
     ``saved`` has ``run_id, iteration, centroid``; a run whose last iteration
     is ``L`` resumes at ``L + 1``, comparing its first SSE with 0, and all runs
-    share one aggregate per iteration.
+    share one aggregate per iteration.  ``save`` gets the rows of each step before the
+    next one starts.
     """
+
+    def table(rows: list[tuple]) -> DataFrame:
+        return points.sparkSession.createDataFrame(rows, RUNS_SCHEMA)
+
     last = saved.groupBy("run_id").agg(F.max("iteration").alias("last"))
     at_last = saved.join(last, (saved["run_id"] == last["run_id"]) & (saved["iteration"] == last["last"]), "left_semi")
     grouped = at_last.groupBy("run_id").agg(F.max("iteration").alias("it"), F.collect_set("centroid").alias("cents"))
     starts = {r["run_id"]: (r["it"] + 1, r["cents"]) for r in grouped.collect()}
     wpoints = weighted_points(points, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = lloyd_runs(wpoints, starts, max_iter - 1, epsilon)
+        rows = lloyd_runs(wpoints, starts, max_iter - 1, epsilon, save and (lambda step: save(table(step))))
     finally:
         wpoints.unpersist()
-    return points.sparkSession.createDataFrame(rows, RUNS_SCHEMA)
+    return table(rows)
 
 
 def update_step(points: DataFrame, centroids: Sequence[float], value: str = "value") -> DataFrame:

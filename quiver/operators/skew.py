@@ -48,5 +48,10 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, i
         copies = F.explode(F.sequence(F.lit(0), count(other[0]) - 1))
         return rows.join(blocks, on, "left").select(*rows.columns, block.alias(own[1]), copies.alias(other[1]))
 
-    lefts, rights = ("_lefts", "_left"), ("_rights", "_right")
-    return dealt(left, lefts, rights).join(dealt(right, rights, lefts), [on, "_left", "_right"]).drop("_left", "_right")
+    lefts, rights, keys = ("_lefts", "_left"), ("_rights", "_right"), [on, "_left", "_right"]
+    # Adaptive execution sizes tasks by the bytes they read, which say little about the
+    # pairs they make; a stated number keeps it from merging them.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [dealt(left, lefts, rights), dealt(right, rights, lefts)]
+    first, second = (rows.repartition(tasks, *keys) for rows in sides)
+    return first.join(second, keys).drop("_left", "_right")

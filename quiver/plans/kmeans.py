@@ -10,6 +10,8 @@ that are not numbers.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,18 +152,24 @@ def kmeans_text_job(
     seed_points = points if percent >= 100 else relational.keyed_sample(points, "line_id", percent / 100.0, SEED_SAMPLE)
     seeds = _seeds(seed_points, mode, k)
     _write_values(spark.createDataFrame([(c,) for c in seeds], "centroid double"), "centroid", f"{output}/seeds")
-    result = clustering.kmeans(points, seeds)
+    result = clustering.kmeans(points, seeds, save=_iteration_writer(["iteration"], f"{output}/centroids"))
     for t, sse in sorted({(r["iteration"], r["sse"]) for r in result.collect()}):
         log.info("k-means iteration %d: sse %.3f", t, sse)
-    _write_iterations(result, ["iteration"], f"{output}/centroids")
     return result
 
 
-def _write_iterations(result: DataFrame, keys: list[str], path: str) -> None:
-    """Each iteration's centroids, one per line, in its own folder
-    (``<path>/iteration=<t>``), written by a single job."""
-    lines = result.select(*keys, F.col("centroid").cast("string").alias("value"))
-    lines.repartition(*keys).write.mode("overwrite").partitionBy(*keys).text(path)
+def _iteration_writer(keys: list[str], path: str) -> Callable[[DataFrame], None]:
+    """What writes an iteration's centroids, one per line, to its own folder
+    (``<path>/iteration=<t>``), so a stopped run can resume from the last one.
+
+    The first iteration replaces what an earlier run left under ``path``."""
+    modes = chain(["static"], repeat("dynamic"))
+
+    def write(step: DataFrame) -> None:
+        lines = step.select(*keys, F.col("centroid").cast("string").alias("value")).coalesce(1)
+        lines.write.mode("overwrite").option("partitionOverwriteMode", next(modes)).partitionBy(*keys).text(path)
+
+    return write
 
 
 def final_centroids(result: DataFrame) -> list[float]:
@@ -175,9 +183,8 @@ def restart_job(spark: SparkSession, lines_path: str, saved: DataFrame, output:
     resumed iteration's centroids to
     ``<output>/centroids/run_id=<run>/iteration=<t>``."""
     parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
-    result = clustering.resume_runs(valid_rows(parsed, "value"), saved)
-    _write_iterations(result, ["run_id", "iteration"], f"{output}/centroids")
-    return result
+    save = _iteration_writer(["run_id", "iteration"], f"{output}/centroids")
+    return clustering.resume_runs(valid_rows(parsed, "value"), saved, save=save)
 
 
 def kmeans_seed_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ import glob
 import os
 
 import duckdb
+import pytest
 
+from quiver.operators import clustering
 from quiver.plans import jobs, kmeans
 from quiver.sources import load_lines
 
@@ -128,3 +130,28 @@ def test_head_and_histogram_of_written_frequencies(spark, tmp_path):
     assert sorted(map(tuple, head.collect())) == [(1, 5), (10, 2), (10, 4)]
     histogram = jobs.histogram_job(spark, path, str(tmp_path / "worse"))
     assert histogram.agg({"users": "sum"}).first()[0] == 14
+
+
+def test_stopped_kmeans_job_resumes_from_its_own_files(spark, tmp_path, monkeypatch):
+    path, out = str(tmp_path / "values.parquet"), str(tmp_path / "run")
+    rows = [(n, "values/part", n, str(n * n)) for n in range(60)]
+    spark.createDataFrame(rows, "line_id long, file string, line_no int, line string").write.parquet(path)
+    whole = {(r.iteration, r.centroid) for r in kmeans.kmeans_text_job(spark, path, str(tmp_path / "whole")).collect()}
+
+    steps, step = [], clustering._step_stats
+
+    def stopping(*args):
+        if len(steps) == 2:
+            raise RuntimeError("stopped")
+        steps.append(1)
+        return step(*args)
+
+    monkeypatch.setattr(clustering, "_step_stats", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        kmeans.kmeans_text_job(spark, path, out)
+    monkeypatch.undo()
+    saved = spark.read.schema("centroid double, iteration int").csv(f"{out}/centroids")
+    assert {(r.iteration, r.centroid) for r in saved.collect()} == {x for x in whole if x[0] < 2}
+    saved = saved.selectExpr("'a' AS run_id", "iteration", "centroid")
+    resumed = kmeans.restart_job(spark, path, saved, str(tmp_path / "resumed"))
+    assert {(r.iteration, r.centroid) for r in resumed.collect()} == {x for x in whole if x[0] >= 2}
