@@ -11,11 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.session import fresh_dir
-from quiver.streaming.follower_counts import (
-    current_follower_counts,
-    current_histogram,
-    start_follower_count_stream,
-)
+from quiver.streaming.follower_counts import start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
 
 
@@ -34,7 +30,7 @@ def follower_count_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return current_follower_counts(spark, f"{work}/results")
+    return spark.read.parquet(f"{work}/results")
 
 
 def degree_histogram_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +40,7 @@ def degree_histogram_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint", f"{work}/histogram"
     )
     query.awaitTermination()
-    return current_histogram(spark, f"{work}/histogram")
+    return spark.read.parquet(f"{work}/histogram")
 
 
 def edge_lines_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

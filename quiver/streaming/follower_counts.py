@@ -1,17 +1,12 @@
 """Follower counts and the degree histogram, kept current over a stream of follows.
 
-The stream is a Structured Streaming aggregation ``groupBy(followed_id).count()``
-in update mode: the state store holds one count per user and every micro-batch
-emits the users whose count changed.  ``foreachBatch`` upserts them into a
-results table that is partitioned by batch id and written with dynamic
-partition overwrite, so a replayed batch (after a crash between writing and
-committing) replaces its own partition instead of adding to it.  The current
-count of a user is its value in the latest batch that touched it.
-
-The histogram is maintained by deltas: a user whose count changed leaves the
-bin of its previous count and enters the bin of its new one.  Each batch writes
-the full four-row histogram as its own version, computed from the version of
-the previous batch, which keeps replays idempotent as well.
+The stream is a Structured Streaming aggregation ``groupBy(followed_id).count()``, whose
+state store holds one count per user.  After each micro-batch the counts replace the
+results table, which has one row per user, and the histogram of that table replaces
+the histogram table.  Both follow from the state alone and never from what an earlier
+batch wrote, so a batch that runs again after a crash leaves the same tables.  A batch writes
+every user's count, which is 16 bytes a user whatever the number of follows; give it as many
+files as the wanted delay allows.
 
 Nothing is dropped for lateness: counting has no event-time window, so there
 is no watermark and late or undated rows count like any other.
@@ -20,77 +15,10 @@ is no watermark and late or undated rows count like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from quiver.operators import degrees
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def latest_counts(results: DataFrame) -> DataFrame:
-    """Current count per user: the value written by the latest batch."""
-    return results.groupBy("followed_id").agg(F.max_by("followers", "batch_id").alias("followers"))
-
-
-def current_follower_counts(spark: SparkSession, results_dir: str) -> DataFrame:
-    """The results table of :func:`start_follower_count_stream` as
-    ``(followed_id, followers)``."""
-    return latest_counts(spark.read.parquet(results_dir))
-
-
-def current_histogram(spark: SparkSession, histogram_dir: str) -> DataFrame:
-    """The newest version of the histogram table."""
-    hist = spark.read.parquet(histogram_dir)
-    last = hist.agg(F.max("batch_id").alias("batch_id"))
-    return hist.join(last, "batch_id", "left_semi").select("bucket", "label", "users")
-
-
-def _empty_histogram(spark: SparkSession) -> DataFrame:
-    labels = degrees.histogram_labels()
-    return spark.createDataFrame([(b, lab, 0) for b, lab in enumerate(labels)], "bucket int, label string, users bigint")
-
-
-def _histogram_version(spark: SparkSession, histogram_dir: str, changed: DataFrame, prior: DataFrame | None, batch_id: int) -> DataFrame:
-    """The histogram after this batch: the previous version plus the moves of
-    the users whose counts changed."""
-    if prior is not None:
-        old = latest_counts(prior.join(changed.select("followed_id"), "followed_id", "left_semi"))
-        moves = changed.join(old.withColumnRenamed("followers", "old"), "followed_id", "left")
-    else:
-        moves = changed.withColumn("old", F.lit(None).cast("bigint"))
-    new_bin = degrees.histogram_bucket(F.col("followers"))
-    old_bin = F.when(F.col("old").isNotNull(), degrees.histogram_bucket(F.col("old")))
-    delta = (
-        moves.select(F.explode(F.array(F.struct(new_bin.alias("bucket"), F.lit(1).alias("d")),
-                                       F.struct(old_bin.alias("bucket"), F.lit(-1).alias("d")))).alias("m"))
-        .filter(F.col("m.bucket").isNotNull())
-        .groupBy(F.col("m.bucket").alias("bucket"))
-        .agg(F.sum("m.d").cast("bigint").alias("delta"))
-    )
-    versions = _read_if_present(spark, histogram_dir)
-    previous = None
-    if versions is not None:
-        before = versions.filter(F.col("batch_id") < batch_id)
-        last = before.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            previous = before.filter(F.col("batch_id") == last).select("bucket", "label", "users")
-    if previous is None:
-        previous = _empty_histogram(spark)
-    # Four rows on each side.
-    return (
-        previous.join(F.broadcast(delta), "bucket", "left")
-        .select("bucket", "label", (F.col("users") + F.coalesce(F.col("delta"), F.lit(0))).cast("bigint").alias("users"))
-    )
-
 
 def start_follower_count_stream(
     spark: SparkSession,
@@ -101,36 +29,23 @@ def start_follower_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream the follow rows under ``source`` (Parquet files) into per-user
-    counts upserted into ``results_dir`` and, with ``histogram_dir``, a
-    histogram version per batch.  ``checkpoint_dir`` holds the offsets and the
-    aggregation state; restarting with the same folders resumes where the
+    """Stream the follow rows under ``source`` (Parquet files) into the table
+    ``results_dir`` (``followed_id, followers``) and, with ``histogram_dir``, keep the
+    histogram of its counts there (``bucket, label, users``).  ``checkpoint_dir`` holds the
+    offsets and the aggregation state; restarting with the same folders resumes where the
     last run stopped."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    follows = reader.parquet(source)
-    counts = follows.groupBy("followed_id").agg(F.count(F.lit(1)).alias("followers"))
+    counts = degrees.follower_count(reader.parquet(source))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("followed_id", F.col("followers").cast("bigint")).persist()
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(results_dir)
         if histogram_dir is not None:
-            prior = _read_if_present(spark, results_dir)
-            if prior is not None:
-                prior = prior.filter(F.col("batch_id") < batch_id)
-            version = _histogram_version(spark, histogram_dir, changed, prior, batch_id)
-            version = spark.createDataFrame(version.collect(), version.schema)
-            (version.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
-             .options(**_DYNAMIC).partitionBy("batch_id").parquet(histogram_dir))
-        (changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .options(**_DYNAMIC).partitionBy("batch_id").parquet(results_dir))
-        changed.unpersist()
+            written = batch.sparkSession.read.schema(batch.schema).parquet(results_dir)
+            degrees.degree_histogram(written).write.mode("overwrite").parquet(histogram_dir)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quiver.operators import degrees
 from quiver.plans import streams
-from quiver.sources import load_follows
-from quiver.streaming.follower_counts import current_follower_counts, current_histogram, start_follower_count_stream
+from quiver.sources import load_follows, parse_edges, valid_rows
+from quiver.streaming.follower_counts import start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
 
 
@@ -34,9 +34,9 @@ def test_counts_and_histogram_survive_restart(spark, sf001, tmp_path):
     spark.read.parquet(parts[2]).write.mode("append").parquet(source)
     start_follower_count_stream(spark, source, results, ckpt, hist, max_files_per_trigger=1).awaitTermination()
     expected = sorted(map(tuple, degrees.follower_count(follows.select("followed_id")).collect()))
-    assert sorted(map(tuple, current_follower_counts(spark, results).collect())) == expected
+    assert sorted(map(tuple, spark.read.parquet(results).collect())) == expected
     expected_hist = sorted(map(tuple, degrees.degree_histogram(degrees.follower_count(follows)).collect()))
-    assert sorted(map(tuple, current_histogram(spark, hist).collect())) == expected_hist
+    assert sorted(map(tuple, spark.read.parquet(hist).collect())) == expected_hist
 
 
 def test_ingest_writes_each_line_once_across_restarts(spark, sf001, tmp_path):
@@ -59,5 +59,12 @@ def test_ingest_writes_each_line_once_across_restarts(spark, sf001, tmp_path):
 def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
     follows = spark.read.parquet(f"{sf001}/follows.parquet").limit(3000).cache()
     follows.repartition(3).write.parquet(f"{tmp_path}/follows.parquet")
-    found = {r.followed_id: r.followers for r in streams.follower_count_stream(spark, str(tmp_path)).collect()}
-    assert found == {r.followed_id: r["count"] for r in follows.groupBy("followed_id").count().collect()}
+    lines = spark.read.parquet(f"{sf001}/follow_lines.parquet").limit(300).cache()
+    lines.repartition(3).write.parquet(f"{tmp_path}/follow_lines.parquet")
+    counts = {r.followed_id: r["count"] for r in follows.groupBy("followed_id").count().collect()}
+    found = streams.follower_count_stream(spark, str(tmp_path)).collect()
+    assert len(found) == len(counts) and {r.followed_id: r.followers for r in found} == counts
+    users = [sum(low <= n <= high for n in counts.values()) for low, high in ((1, 1), (2, 5), (6, 25), (26, 3000))]
+    assert [r.users for r in streams.degree_histogram_stream(spark, str(tmp_path)).orderBy("bucket").collect()] == users
+    valid = valid_rows(parse_edges(lines)).collect()
+    assert sorted(r.line_id for r in streams.edge_lines_ingest_stream(spark, str(tmp_path)).collect()) == sorted(r.line_id for r in valid)
