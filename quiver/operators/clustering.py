@@ -195,22 +195,25 @@ def lloyd_runs(
 
 def kmeans(
     points: DataFrame,
-    seeds: Iterable[float],
+    seeds: Iterable[float] | Callable[[DataFrame], Iterable[float]],
     value: str = "value",
     max_iter: int = MAX_ITERATIONS,
     epsilon: float = EPSILON,
     save: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Lloyd's algorithm from ``seeds`` over all points; one row per iteration
-    and cluster: ``iteration, cluster, centroid (new), size, sse``.  ``save`` gets the
-    rows of each iteration before the next one starts."""
+    and cluster: ``iteration, cluster, centroid (new), size, sse``.  ``seeds`` may be a
+    function that picks them from the distinct points (column ``value``), so the points
+    are read once for both.  ``save`` gets the rows of each iteration before the next one
+    starts."""
 
     def table(rows: list[tuple]) -> DataFrame:
         return points.sparkSession.createDataFrame([r[1:] for r in rows], KMEANS_SCHEMA)
 
     wpoints = weighted_points(points, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = lloyd_runs(wpoints, {"": (0, list(seeds))}, max_iter - 1, epsilon, save and (lambda step: save(table(step))))
+        chosen = seeds(wpoints) if callable(seeds) else seeds
+        rows = lloyd_runs(wpoints, {"": (0, list(chosen))}, max_iter - 1, epsilon, save and (lambda step: save(table(step))))
     finally:
         wpoints.unpersist()
     return table(rows)

@@ -71,14 +71,12 @@ def clustering_sse(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     """K-means of follower counts from four spread seeds."""
-    points = follower_points(spark, folder)
-    return clustering.kmeans(points, _seeds(points, "spread"))
+    return clustering.kmeans(follower_points(spark, folder), lambda values: _seeds(values, "spread"))
 
 
 def kmeans_follower_counts_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """K-means of follower counts from seeds 25 ranks apart."""
-    points = follower_points(spark, folder)
-    return clustering.kmeans(points, _seeds(points, "fixed"))
+    return clustering.kmeans(follower_points(spark, folder), lambda values: _seeds(values, "fixed"))
 
 
 def kmeans_sampled_seeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,10 +147,15 @@ def kmeans_text_job(
     SSE, and return every iteration's rows."""
     parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
     points = valid_rows(parsed, "value")
-    seed_points = points if percent >= 100 else relational.keyed_sample(points, "line_id", percent / 100.0, SEED_SAMPLE)
-    seeds = _seeds(seed_points, mode, k)
-    _write_values(spark.createDataFrame([(c,) for c in seeds], "centroid double"), "centroid", f"{output}/seeds")
-    result = clustering.kmeans(points, seeds, save=_iteration_writer(["iteration"], f"{output}/centroids"))
+
+    def written_seeds(values: DataFrame) -> list[float]:
+        if percent < 100:
+            values = relational.keyed_sample(points, "line_id", percent / 100.0, SEED_SAMPLE)
+        seeds = _seeds(values, mode, k)
+        _write_values(spark.createDataFrame([(c,) for c in seeds], "centroid double"), "centroid", f"{output}/seeds")
+        return seeds
+
+    result = clustering.kmeans(points, written_seeds, save=_iteration_writer(["iteration"], f"{output}/centroids"))
     for t, sse in sorted({(r["iteration"], r["sse"]) for r in result.collect()}):
         log.info("k-means iteration %d: sse %.3f", t, sse)
     return result
@@ -214,5 +217,5 @@ def kmeans_point_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid raw point labelled with its cluster under the final
     centroids of the spread-seeded run."""
     points = value_points(spark, folder)
-    result = clustering.kmeans(points, _seeds(points, "spread"))
+    result = clustering.kmeans(points, lambda values: _seeds(values, "spread"))
     return clustering.label_points(points, final_centroids(result)).select("line_id", "value", "cluster", "centroid")

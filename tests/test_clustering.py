@@ -65,6 +65,16 @@ def test_strict_threshold_continues_then_stops(spark):
     assert [r[2] for r in got if r[0] == 1] == [2.0, 11.0]
 
 
+def test_seeds_picked_from_the_distinct_points(spark):
+    def pick(values):
+        found = sorted(r["value"] for r in values.collect())
+        assert found == [1, 2, 3, 10, 11, 12]
+        return found[0], found[-1]
+
+    values = points(spark, [1, 1, 2, 3, 10, 11, 12, 12])
+    assert clustering.kmeans(values, pick).collect() == clustering.kmeans(values, [1, 12]).collect()
+
+
 def test_tie_empty_cluster_marker_and_zero_sum(spark):
     one = [tuple(r) for r in clustering.kmeans(points(spark, [5]), [0, 10]).collect()]
     assert one[:2] == [(0, 0, 5.0, 1, 25.0), (0, 1, 10.0, 0, 25.0)]
