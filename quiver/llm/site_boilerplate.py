@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.llm.texts import join_spread
 from quiver.sources.tables import load_table
 
 FEWEST_SITES = 5
@@ -25,13 +26,13 @@ def line_key(line: Column) -> Column:
 
 def spread_lines(docs: DataFrame, fewest_sites: int = FEWEST_SITES) -> DataFrame:
     """``line`` (a key) of each line that at least ``fewest_sites`` sites have."""
-    lines = docs.select("site", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
-    keyed = lines.select("site", line_key(F.col("line")).alias("line"))
+    lines = docs.select("doc_id", "site", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
+    keyed = lines.select("doc_id", "site", line_key(F.col("line")).alias("line"))
     sketches = keyed.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"))
     estimates = sketches.select("line", F.hll_sketch_estimate("sites").alias("sites"))
     sure = estimates.where(F.col("sites") > fewest_sites * (1 + NEAR)).select("line")
     near = estimates.where(F.col("sites").between(fewest_sites * (1 - NEAR), fewest_sites * (1 + NEAR))).select("line")
-    exact = keyed.join(near, "line", "left_semi").distinct().groupBy("line").count()
+    exact = join_spread(keyed, near, "line").select("site", "line").distinct().groupBy("line").count()
     return sure.union(exact.where(F.col("count") >= fewest_sites).select("line"))
 
 
@@ -44,7 +45,7 @@ def remove_boilerplate(docs: DataFrame, site: str, fewest_sites: int = FEWEST_SI
     rows = docs.select("doc_id", F.col(site).alias("site"), "text").where("text is not null")
     spread = spread_lines(rows.where("site is not null"), fewest_sites)
     owned = rows.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("trim(line) <> ''")
-    found = owned.withColumn("key", line_key(F.col("line"))).join(spread.withColumnRenamed("line", "key"), "key")
+    found = join_spread(owned.withColumn("key", line_key(F.col("line"))), spread.withColumnRenamed("line", "key"), "key")
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_lines", line))
