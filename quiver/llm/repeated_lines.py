@@ -1,79 +1,157 @@
-"""Passages that repeat across documents, by hashes of their normalised lines."""
+"""Passages that repeat across documents, by hashes of their normalised text.
+
+Three kinds of units are hashed: lines, sentences within them, and runs of ``RUN_WORDS``
+words that begin wherever the words themselves say so.  Equal passages of ``PASSAGE_WORDS``
+have such a run in common wherever they stand, and the runs of a longer one overlap.  So
+a passage is found inside other text too; sentences and lines give it its exact ends.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ddl, id_and_text, join_spread, record_batch
+from quiver.llm.texts import bound_batches, ddl, id_and_text, join_spread, record_batch
 from quiver.sources.tables import load_table
 
-FEWEST_WORDS = 8  # shorter lines repeat by chance
+FEWEST_WORDS = 8  # shorter lines and sentences repeat by chance
+PASSAGE_WORDS = 50  # what repeats at this length is found wherever it begins
+RUN_WORDS = 26
+HELD_WORDS = 1_000_000
+
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])  # no white space comes later
+STOPS = np.array([ord(c) for c in ".!?…。！？"], np.uint32)
+CLOSERS = np.array([ord(c) for c in "\"')]}”’»"], np.uint32)
+
+
+class WordNumbers(dict):
+    """A 64-bit number for each word, the same in every task."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        self[word] = number = xxhash.xxh64_intdigest(word.encode())
+        return number
+
 
+def run_starts(numbers: np.ndarray) -> np.ndarray:
+    """The first words of the runs to hash: of all that begin in a passage, the one of the smallest hash."""
+    choices = PASSAGE_WORDS - RUN_WORDS + 1
+    if len(numbers) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64)
+    count = len(numbers) - RUN_WORDS + 1
+    hashes = np.zeros(count, np.uint64)
+    for k in range(RUN_WORDS):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + numbers[k : k + count]
+    hashes ^= hashes >> np.uint64(32)
+    first = np.lib.stride_tricks.sliding_window_view(hashes, choices).argmin(1)
+    return np.unique(first + np.arange(len(first)))
 
-def long_lines(text: str, fewest_words: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """``start, end, words, digest`` of each line; case and the kind of white space don't count."""
-    start = 0
-    for line in text.split("\n"):
-        words = line.lower().split()
-        if len(words) >= fewest_words:
-            yield start, start + len(line), len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-        start += len(line) + 1
 
+def units(text: str, fewest_words: int, numbers: WordNumbers) -> Iterator[tuple[int, int, int, bytes]]:
+    """``start, end, words, digest`` of each unit; case and the kind of white space don't count.
 
-def line_digests(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """One row for each line of ``fewest_words`` or more: ``doc_id, start, end, words, digest``."""
+    A sentence of fewer than ``fewest_words`` is hashed together with those after it in its line.
+    """
+    words = text.lower().split()
+    if len(words) < fewest_words:
+        return
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    edges = np.flatnonzero(np.diff(~SPACES[np.minimum(codes, len(SPACES) - 1)], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    last = codes[ends - 1]
+    last = np.where(np.isin(last, CLOSERS), codes[np.maximum(ends - 2, 0)], last)
+    line = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    lines = np.append(np.flatnonzero(np.diff(line, prepend=-1)), len(words))
+    breaks = np.union1d(lines, np.flatnonzero(np.isin(last, STOPS)) + 1)
+    line_ends = lines[np.searchsorted(lines, breaks[:-1], "right")]
+    until = np.append(breaks, len(words) + 1)[np.searchsorted(breaks, breaks[:-1] + fewest_words)]
+    whole = until <= line_ends
+    runs = run_starts(np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words)))
+    long = np.diff(lines) >= fewest_words
+    first = np.concatenate([lines[:-1][long], breaks[:-1][whole], runs])
+    after = np.concatenate([lines[1:][long], until[whole], runs + RUN_WORDS])
+    spans = np.unique(first * (len(words) + 1) + after)
+    first, after = np.divmod(spans, len(words) + 1)
+    for a, b, start, end in zip(first.tolist(), after.tolist(), starts[first].tolist(), ends[after - 1].tolist()):
+        yield start, end, b - a, hashlib.blake2b(" ".join(words[a:b]).encode(), digest_size=16).digest()
+
+
+def unit_digests(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
+    """One row for each unit of ``fewest_words`` or more: ``doc_id, start, end, words, digest``."""
     types = {"doc_id": "long", "start": "long", "end": "long", "words": "long", "digest": "binary"}
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"]
-            found = [(i, *line) for i, text in zip(ids, texts) for line in long_lines(text.as_py(), fewest_words)]
+            found = [(i, *unit) for i, text in zip(ids, texts) for unit in units(text.as_py(), fewest_words, numbers)]
             if found:
                 yield record_batch(types, *map(list, zip(*found)))
 
-    return id_and_text(docs).mapInArrow(lines, ddl(types))
+    return id_and_text(docs).mapInArrow(found_units, ddl(types))
 
 
 def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """The lines to remove from ``docs`` so that each stays once, in the smallest ``doc_id``.
+    """The passages to remove from ``docs`` so that each stays once, in the smallest ``doc_id``.
 
-    One row per removed line: ``doc_id``, ``start`` and ``end`` (characters in the original
-    text), ``words``, and ``kept_doc_id`` and ``kept_start``, where the earliest occurrence
-    stays.  A null id ranks after all others; null and empty texts have no lines.  Repeated
-    rows of one id are one document and share what is removed.
+    One row per removed line, sentence or run of words: ``doc_id``, ``start`` and ``end``
+    (characters in the original text), ``words``, and ``kept_doc_id`` and ``kept_start``,
+    where its earliest occurrence is.  Rows of one passage may overlap.  A null id ranks
+    after all others; null and empty texts have no passages.  Repeated rows of one id are
+    one document and share what is removed.
     """
-    lines = line_digests(docs, fewest_words)
+    found = unit_digests(docs, fewest_words)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
-    kept = lines.groupBy("digest").agg(F.min(rank).alias("kept"), F.count("*").alias("times")).where("times > 1")
+    kept = found.groupBy("digest").agg(F.min(rank).alias("kept"), F.count("*").alias("times")).where("times > 1")
     return (
-        join_spread(lines, kept, "digest")
+        join_spread(found, kept, "digest")
         .where(rank != F.col("kept"))
         .select("doc_id", "start", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
         .distinct()
     )
 
 
+def cut(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without ``spans``, which may overlap; a line that is left empty goes as a whole."""
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and (start <= joined[-1][1] or not text[joined[-1][1] : start].strip(" \t")):
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    kept, at = [], 0
+    for start, end in joined:
+        while text[end : end + 1] in (" ", "\t", "\r"):
+            end += 1
+        line = text.rfind("\n", 0, start) + 1
+        if text[end : end + 1] in ("", "\n") and not text[line:start].strip():
+            start, end = line, end + 1
+        kept.append(text[at:start])
+        at = end
+    return "".join([*kept, text[at:]])
+
+
 def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` with the spans of ``removed`` cut out of ``text``; the other columns stay."""
-    spans = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
-    rest = F.aggregate(
-        "_spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda done, span: F.struct(
-            F.concat(done["text"], F.substr("text", (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))).alias("text"),
-            (span["end"] + 1).alias("at"),
-        ),
-        lambda done: F.concat(done["text"], F.substr("text", (done["at"] + 1).cast("int"))),
-    )
+    bound_batches(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = ((t.as_py(), s.as_py()) for t, s in zip(texts, spans))
+        return pa.array([cut(t, [(x["start"], x["end"]) for x in s]) if t and s else t for t, s in pairs], pa.string())
+
+    spans = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+    return joined.withColumn("text", rest("text", "_spans")).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The repeated lines of the whole ``documents`` table."""
+    """The repeated passages of the whole ``documents`` table."""
     return repeated_lines(load_table(spark, folder, "documents"))

@@ -18,6 +18,26 @@ def test_later_occurrences_go_and_offsets_fit(spark):
     assert cleaned == {5: f"start\nend {line}", 2: f"é👍\n{line}\nshort line\n", 7: "short line", None: "", 8: None, 9: ""}
 
 
+def test_passages_inside_longer_lines_go(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    sentence, passage = f"{words(12)}.", words(120)
+    rows = [(1, f"{words(5)}. {sentence} {words(9)}"), (2, f"{words(30)}. {sentence.upper()} {words(4)}"), (3, f"{words(40)} {passage} {words(20)}")]
+    rows += [(4, f"{words(7)} {passage.replace(' ', chr(10), 3)} {words(33)}"), (5, f"{words(60)} {' '.join(passage.split()[35:85])} {words(60)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = repeated_lines.repeated_lines(docs)
+    texts = dict(rows)
+    for r in removed.collect():
+        span = texts[r.doc_id][r.start : r.end].lower().split()
+        assert len(span) == r.words and texts[r.kept_doc_id][r.kept_start :].lower().split()[: r.words] == span
+    cleaned = {r.doc_id: r.text for r in repeated_lines.remove_lines(docs, removed).collect()}
+    assert cleaned[1] == texts[1] and cleaned[3] == texts[3]
+    assert cleaned[2] == texts[2].replace(f"{sentence.upper()} ", "")
+    left = lambda i: len(set(cleaned[i].split()) & set(passage.split()))
+    assert left(4) <= 48 and left(5) <= 24
+    assert all(set(texts[i].split()) - set(passage.split()) <= set(cleaned[i].split()) for i in (4, 5))
+
+
 def test_lines_of_many_sites_go(spark):
     rng = random.Random(4)
     spread = {f"line {k}": rng.sample(range(40), rng.choice([1, 3, 4, 5, 6, 9, 30])) for k in range(60)}
