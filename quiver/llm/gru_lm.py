@@ -4,7 +4,8 @@ Words are predicted in three factors.  A softmax over word classes and one over
 units of the class follow from the recurrent state; a unit is one frequent word or
 all rarer words with the same ending, and within a unit words share its probability
 by their counts in the corpus.  Every string therefore has a probability, also words
-never seen.  Counts cover the whole corpus; the network learns from a bounded sample.
+never seen.  Counts cover the whole corpus, and so does the network: every task learns
+from its own share of the texts, and the weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import ddl, id_and_text, record_batch, sampled
+from quiver.llm.texts import ddl, id_and_text, record_batch
 from quiver.session import fresh_dir
 from quiver.sources.tables import load_table
 
@@ -30,9 +31,10 @@ CLASS_UNITS = 24
 ENDINGS = 128  # units of rarer words, by their last two bytes; the last one holds all other endings
 HIDDEN = 32
 WINDOW = 32  # tokens through which errors are propagated
-STREAMS = 64  # documents read side by side in training
-STEPS = 600
-SAMPLE_DOCUMENTS = 3000
+STREAMS = 256  # texts read side by side in training
+ROUNDS = 3  # each learns from its own part of the documents
+FEWEST_STEPS = 200  # a task with fewer texts reads them again
+HELD_TOKENS = 1 << 20  # that a task learns from at once
 FREQUENT_WORDS = 100_000  # words whose counts every task holds; those of others are joined
 HELD_WORDS = 400_000
 END = b""  # what ends each document, counted as a token
@@ -143,35 +145,44 @@ class Network:
                 totals += np.bincount(np.concatenate(owners), found, len(documents))
         return totals / math.log(10)
 
-    def learn(self, documents: list[np.ndarray], steps: int = STEPS, rate: float = 0.01) -> None:
-        """Truncated backpropagation through windows of streams of joined documents."""
-        units = np.concatenate(documents)
-        length = max(2, len(units) // STREAMS)
-        streams = np.resize(units, (STREAMS, length))
+    def learn(self, parts: Iterator[np.ndarray], rate: float = 0.01) -> int:
+        """Truncated backpropagation over all of ``parts``, units of joined documents; how many there were."""
         means = {k: np.zeros_like(v) for k, v in self.parts.items()}
         squares = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        state, at = np.zeros((STREAMS, HIDDEN), np.float32), 0
-        for step in range(1, steps + 1):
-            if at + 1 >= length:
-                state, at = np.zeros_like(state), 0
-            window = streams[:, at : at + WINDOW + 1]
-            at += WINDOW
-            slopes = {k: np.zeros_like(v) for k, v in self.parts.items()}
-            traces, states = [], []
-            for t in range(window.shape[1] - 1):
-                state, trace = self.step(state, window[:, t])
-                traces.append(trace)
-                states.append(state)
-            _, back = self.log_likelihood(np.concatenate(states), window[:, 1:].T.ravel(), slopes)
-            self._back(traces, back.reshape(len(states), STREAMS, HIDDEN), window, slopes)
-            pace = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for k, slope in slopes.items():
-                slope /= STREAMS * len(states)
-                means[k] += 0.1 * (slope - means[k])
-                squares[k] += 0.01 * (slope * slope - squares[k])
-                self.parts[k] += pace * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-6)
-
-    def _back(self, traces: list[tuple], errors: np.ndarray, window: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
+        step = total = 0
+        for units in parts:
+            total += len(units)
+            count = max(1, min(STREAMS, len(units) // WINDOW))
+            length = -(-len(units) // count)
+            joined = np.concatenate([[0], np.resize(units, count * length)])  # the end of a text comes before the first
+            given, wanted = joined[:-1].reshape(count, length), joined[1:].reshape(count, length)
+            first = total == len(units)
+            while True:
+                state = np.zeros((count, HIDDEN), np.float32)
+                for at in range(0, length, WINDOW):
+                    step += 1
+                    state, slopes = self._slopes(state, given[:, at : at + WINDOW], wanted[:, at : at + WINDOW])
+                    for k, slope in slopes.items():
+                        means[k] += 0.1 * (slope - means[k])
+                        squares[k] += 0.01 * (slope * slope - squares[k])
+                        self.parts[k] += rate * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-6)
+                if not first or step >= FEWEST_STEPS:
+                    break
+        return total
+
+    def _slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The state after a window, and the mean slopes of its log-likelihood by the weights."""
+        slopes = {k: np.zeros_like(v) for k, v in self.parts.items()}
+        traces, states = [], []
+        for t in range(given.shape[1]):
+            state, trace = self.step(state, given[:, t])
+            traces.append(trace)
+            states.append(state)
+        _, back = self.log_likelihood(np.concatenate(states), wanted.T.ravel(), slopes)
+        self._back(traces, back.reshape(len(states), *state.shape), given, slopes)
+        return state, {k: slope / given.size for k, slope in slopes.items()}
+
+    def _back(self, traces: list[tuple], errors: np.ndarray, given: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
         later, given_slopes = np.zeros_like(errors[0]), []
         for t in reversed(range(len(traces))):
             state, keep, reset, new, kept = traces[t]
@@ -183,7 +194,10 @@ class Network:
             to_kept = np.concatenate([to_keep, to_reset, to_new * reset], 1)
             slopes["recurrent"] += state.T @ to_kept
             later = total * keep + to_kept @ self.parts["recurrent"].T
-        np.add.at(slopes["inputs"], window[:, :-1].T[::-1].ravel(), np.concatenate(given_slopes))
+        units = given.T[::-1].ravel()
+        order = np.argsort(units, kind="stable")
+        found, begins = np.unique(units[order], return_index=True)
+        slopes["inputs"][found] = np.add.reduceat(np.concatenate(given_slopes)[order], begins)
 
 
 def _chosen(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,21 +266,52 @@ def lexicon_of(counts: DataFrame) -> Lexicon:
     return Lexicon({w: i for i, w in enumerate(words)}, np.array([frequent[w] for w in words]), units, endings, masses)
 
 
-def train(sample: DataFrame, lexicon: Lexicon) -> Network:
-    """A network that has learned from ``sample``, in one task of the cluster."""
-    shared = sample.sparkSession.sparkContext.broadcast(lexicon)
-
-    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = []
-        for batch in batches:
-            texts += batch["text"].to_pylist()
-        network = Network.fresh(shared.value.masses)
-        if texts:
-            network.learn([shared.value.read(words_of(t))[1] for t in sorted(texts)])
-        yield record_batch({"network": "binary"}, [pickle.dumps(network.parts)])
-
-    row = id_and_text(sample).repartition(1).mapInArrow(learned, "network binary").first()
-    return Network(pickle.loads(row["network"]) if row else Network.fresh(lexicon.masses).parts)
+def joined_units(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[np.ndarray]:
+    """The units of all texts in order, about ``HELD_TOKENS`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            held.append(lexicon.read(words_of(text.as_py()))[1].astype(np.int16))
+            size += len(held[-1])
+            if size >= HELD_TOKENS:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One network from those of ``batches``, each counting by the tokens it has read."""
+    total, sums = 0, {}
+    for batch in batches:
+        for tokens, parts in zip(batch["tokens"].to_pylist(), batch["network"]):
+            total += tokens
+            for k, v in pickle.loads(parts.as_py()).items():
+                sums[k] = sums.get(k, 0) + v.astype(np.float64) * tokens
+    if total:
+        mean = {k: (v / total).astype(np.float32) for k, v in sums.items()}
+        yield record_batch({"tokens": "long", "network": "binary"}, [total], [pickle.dumps(mean)])
+
+
+def train(training: DataFrame, lexicon: Lexicon) -> Network:
+    """A network that has learned from every row of ``training``, where the rows are stored."""
+    context, types = training.sparkSession.sparkContext, {"tokens": "long", "network": "binary"}
+    words, network = context.broadcast(lexicon), Network.fresh(lexicon.masses)
+    for turn in range(ROUNDS):
+        start = context.broadcast(network.parts)
+
+        def learned(batches: Iterator[pa.RecordBatch], start=start, rate=0.01 / 2**turn) -> Iterator[pa.RecordBatch]:
+            own = Network({k: v.copy() for k, v in start.value.items()})
+            tokens = own.learn(joined_units(batches, words.value), rate)
+            if tokens:
+                yield record_batch(types, [tokens], [pickle.dumps(own.parts)])
+
+        share = training.where(F.pmod(F.xxhash64(F.lit("round"), "doc_id"), F.lit(ROUNDS)) == turn)
+        networks = id_and_text(share).mapInArrow(learned, ddl(types))
+        few = networks.repartition(16).mapInArrow(averaged, ddl(types)).toArrow()  # at most 16 reach the driver
+        for batch in averaged(iter(few.to_batches())):
+            network = Network(pickle.loads(batch["network"][0].as_py()))
+    return network
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -285,8 +330,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = spark.read.schema("word binary, count long").parquet(counts_path)
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = lexicon_of(counts)
-    sample = sampled(training, int(lexicon.counts[0]), SAMPLE_DOCUMENTS)  # the first count is that of the ends
-    shared = spark.sparkContext.broadcast((lexicon, train(sample, lexicon)))
+    shared = spark.sparkContext.broadcast((lexicon, train(training, lexicon)))
     types = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "score": "double", "count_score": "double", "rare": "array<binary>"}
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

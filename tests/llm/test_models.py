@@ -30,6 +30,23 @@ def test_language_model_beats_counts_on_held_out_texts(spark):
     assert gru_lm.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_the_network_reads_every_training_text(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, sentences(rng, 3)) for i in range(4000)], "doc_id long, text string").repartition(3)
+    read = spark.sparkContext.accumulator(0)
+    whole = gru_lm.joined_units
+
+    def counted(batches, lexicon):
+        for units in whole(batches, lexicon):
+            read.add(len(units))
+            yield units
+
+    monkeypatch.setattr(gru_lm, "joined_units", counted)
+    monkeypatch.setattr(gru_lm, "FEWEST_STEPS", 1)
+    gru_lm.train(docs, gru_lm.lexicon_of(gru_lm.word_counts(docs)))
+    assert read.value == 4000 * 10
+
+
 def test_probabilities_of_the_next_word_sum_to_one(spark):
     rng = random.Random(2)
     model = ngram_quality.fit(spark.createDataFrame([(i, sentences(rng, 10)) for i in range(30)], "doc_id long, text string"))
