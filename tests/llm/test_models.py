@@ -67,6 +67,17 @@ def test_unusual_texts_are_rejected(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in good + odd}
 
 
+def test_a_rare_language_has_its_own_limit(spark):
+    rng = random.Random(6)
+    rare = lambda: " ".join(rng.choice(["la", "le", "lo"]) for _ in range(66))
+    rows = [(i, sentences(rng, 22), "en") for i in range(30_000)] + [(50_000 + i, rare(), "xx") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = ngram_quality.judge(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    found = {r.lang: r for r in judged.groupBy("lang").agg({"limit": "max", "log_perplexity": "max"}).collect()}
+    assert found["xx"]["max(limit)"] != found["en"]["max(limit)"]
+    assert all(r["max(log_perplexity)"] <= r["max(limit)"] for r in found.values())
+
+
 def test_leaks_match_brute_force(spark):
     rng = random.Random(4)
     text = lambda n: " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(n))
