@@ -10,6 +10,9 @@ What the bands retrieve is then compared run by run.  All of it is DataFrame fun
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from quiver.sources.tables import load_table
 RUN_WORDS = 5
 CONTAINED = 0.8
 BANDS = 16
+PASSAGE_WORDS = 100  # full texts are searched for by passages, so parts of them are found too
 
 #: Notices by which works name their license.
 NOTICES = {
@@ -30,9 +34,36 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "GPL-2.0 only header": "under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation",
+    "GPL-2.0 version header": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+} | {
+    f"{short}-{version} header": f"terms of the GNU {name} as published by the Free Software Foundation, either version {version.removesuffix('.0')} of the License"
+    for short, name, versions in [
+        ("GPL", "General Public License", ["2.0", "3.0"]),
+        ("LGPL", "Library General Public License", ["2.0"]),
+        ("LGPL", "Lesser General Public License", ["2.1", "3.0"]),
+        ("AGPL", "Affero General Public License", ["3.0"]),
+    ]
+    for version in versions
 }
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """``license, passage`` of the full texts; a passage that several licenses share names them all."""
+    texts = {p.stem: re.findall(r"[^\W_]+", p.read_text().lower()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    runs = lambda words: {tuple(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)}
+    known, found = {name: runs(words) for name, words in texts.items()}, {}
+    for words in texts.values():
+        for at in range(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS):
+            at = max(0, min(at, len(words) - PASSAGE_WORDS))
+            passage = words[at : at + PASSAGE_WORDS]
+            own = runs(passage)
+            names = [name for name, held in known.items() if len(own & held) >= CONTAINED * len(own)]
+            found[" ".join(passage)] = f"{' or '.join(names)} full text"
+    return [(name, passage) for passage, name in found.items()]
+
+
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
@@ -58,6 +89,11 @@ def signature(runs: Column) -> Column:
     return F.array(*[F.struct(F.lit(k).alias("band"), smallest(runs, k)["value"].alias("value")) for k in range(BANDS)])
 
 
+def step_of(size: Column) -> Column:
+    """How far windows move for a notice of ``size`` runs; long ones of about one length share their windows."""
+    return F.when(size < 64, size).otherwise(F.ceil(size / 16) * 16).cast("int")
+
+
 def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Which of ``notices`` (``license, notice``, a bounded table) each document holds.
 
@@ -68,7 +104,7 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """
     hashed = lambda text: runs_of(words_of(text), lambda run: F.xxhash64(run))
     known = notices.where("notice is not null").select("license", F.array_distinct(hashed(F.col("notice"))).alias("wanted"))
-    known = known.where("size(wanted) > 0").select("license", "wanted", F.size("wanted").alias("step"), signature(F.col("wanted")).alias("bands"))
+    known = known.where("size(wanted) > 0").select("license", "wanted", step_of(F.size("wanted")).alias("step"), signature(F.col("wanted")).alias("bands"))
     firsts = F.array(*[smallest(F.col("wanted"), k)["run"] for k in range(BANDS)])  # which a window worth a look must hold
     held = known.select("step", F.array_distinct(firsts).alias("runs")).collect()
     steps = sorted({r["step"] for r in held})
@@ -101,5 +137,5 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in the whole ``documents`` table."""
-    notices = spark.createDataFrame(list(NOTICES.items()), "license string, notice string")
+    notices = spark.createDataFrame([*NOTICES.items(), *full_texts()], "license string, notice string")
     return find_notices(load_table(spark, folder, "documents"), notices)

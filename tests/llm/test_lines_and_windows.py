@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 from quiver.llm import chat_windows, license_scan, repeated_lines, site_boilerplate
 
@@ -68,6 +69,24 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert license_scan.find_notices(spark.createDataFrame([], "doc_id long, text string"), notices).count() == 0
 
 
+def test_headers_and_full_texts_are_found(spark, tmp_path):
+    header = """# This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU {} as published by
+    # the Free Software Foundation, either version {} of the License, or
+    # (at your option) any later version."""
+    folder = Path(license_scan.__file__).parent / "licenses"
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "Apache-2.0", "MPL-2.0", "ISC", "MIT", "BSD"]
+    rows = [(i, (folder / f"{name}.txt").read_text()) for i, name in enumerate(names)]
+    rows += [(20, header.format("General Public License", 3)), (21, header.format("Lesser General Public License", 3)), (22, header.format("General Public License", 2))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {}
+    for r in license_scan.document_licenses(spark, str(tmp_path)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert all(f"{name} full text" in found[i] for i, name in enumerate(names))
+    assert all(name in x for i, name in enumerate(names) for x in found[i] if x.endswith("full text"))
+    assert [found[i] for i in (20, 21, 22)] == [{"GPL-3.0 header"}, {"LGPL-3.0 header"}, {"GPL-2.0 header"}]
+
+
 def test_chat_windows_read_back_whole(spark):
     # made-up turns, some with the control strings of chat templates
     rng = random.Random(8)
