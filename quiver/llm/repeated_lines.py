@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.texts import bound_batches, ddl, id_and_text, join_spread, record_batch
+from quiver.session import fresh_dir
 from quiver.sources.tables import load_table
 
 FEWEST_WORDS = 8  # shorter lines and sentences repeat by chance
@@ -153,5 +154,16 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The repeated passages of the whole ``documents`` table."""
-    return repeated_lines(load_table(spark, folder, "documents"))
+    """What is removed from the whole ``documents`` table, and what that leaves.
+
+    The rows of ``repeated_lines`` with ``cleaned_length`` (characters) and ``cleaned_sha256``
+    of their document's text without all of its repeated passages.
+    """
+    docs, path = load_table(spark, folder, "documents").select("doc_id", "text"), fresh_dir(spark, "repeated-passages")
+    found = repeated_lines(docs)
+    found.write.parquet(path)  # once, for the removal and for the result
+    removed = spark.read.schema(found.schema).parquet(path)
+    cleaned = remove_lines(docs, removed).select(
+        F.col("doc_id").alias("_id"), F.length("text").alias("cleaned_length"), F.sha2("text", 256).alias("cleaned_sha256")
+    )
+    return removed.join(cleaned.distinct(), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")

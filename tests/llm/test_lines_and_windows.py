@@ -39,6 +39,14 @@ def test_passages_inside_longer_lines_go(spark):
     assert all(set(texts[i].split()) - set(passage.split()) <= set(cleaned[i].split()) for i in (4, 5))
 
 
+def test_the_whole_table_is_cleaned(spark, tmp_path):
+    line = "one two three four five six seven eight"
+    rows = [(1, f"{line}\nfirst"), (2, f"{line}\nsecond"), (3, "third")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(r.doc_id, r.start, r.end, r.cleaned_length, r.cleaned_sha256) for r in repeated_lines.document_repeats(spark, str(tmp_path)).collect()]
+    assert found == [(2, 0, len(line), 6, hashlib.sha256(b"second").hexdigest())]
+
+
 def test_lines_of_many_sites_go(spark):
     rng = random.Random(4)
     spread = {f"line {k}": rng.sample(range(40), rng.choice([1, 3, 4, 5, 6, 9, 30])) for k in range(60)}
