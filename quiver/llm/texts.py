@@ -19,6 +19,7 @@ ARROW = {
     "binary": pa.binary(),
     "int": pa.int32(),
     "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
     "array<binary>": pa.list_(pa.binary()),
 }
 
