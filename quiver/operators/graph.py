@@ -83,7 +83,7 @@ def closed_paths_broadcast(
     distinct = _pairs(edges, src, dst).distinct()
     index = distinct
     rows = edges.select(F.col(src).alias("src"), F.col(dst).alias("mid"))
-    step = rows.join(index.select(F.col("src").alias("mid"), "dst"), "mid")
+    step = balanced_join(rows, index.select(F.col("src").alias("mid"), "dst"), "mid")
     closing = index.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return step.join(closing, ["src", "dst"], "left_semi").select("src", "mid", "dst")
 
@@ -105,7 +105,7 @@ def closed_path_weight_shuffle(edges: DataFrame, src: str = SRC, dst: str = DST)
     w = _weighted(edges, src, dst)
     first = w.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
     second = w.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
-    paths = first.join(second, "mid")
+    paths = balanced_join(first, second, "mid")
     closed = paths.join(_closing(w, "src", "dst"), ["src", "dst"], "left_semi")
     return closed.agg(F.sum(F.col("w1") * F.col("w2")).alias("closed_paths"))
 
@@ -124,8 +124,8 @@ def closed_path_weight_broadcast(
     returns, computed over distinct edges weighted by multiplicity."""
     w = _weighted(edges, src, dst)
     index = w.select("src", "dst")
-    step = w.select("src", F.col("dst").alias("mid"), "w").join(
-        index.select(F.col("src").alias("mid"), "dst"), "mid"
+    step = balanced_join(
+        w.select("src", F.col("dst").alias("mid"), "w"), index.select(F.col("src").alias("mid"), "dst"), "mid"
     )
     closing = index.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     closed = step.join(closing, ["src", "dst"], "left_semi")

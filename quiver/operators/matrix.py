@@ -42,8 +42,8 @@ def _summands(a: DataFrame, b: DataFrame, grid: tuple[int, int] | None) -> DataF
 
 def products(a: DataFrame, b: DataFrame, strategy: str = "outer", rows: int = 15, cols: int = 15) -> DataFrame:
     """Unsummed products ``(i, j, v)`` of every entry pair meeting on the inner
-    index.  A hot index is dealt over as many blocks as it needs (``outer``) or over a
-    grid of at most ``rows`` by ``cols`` (``grid``)."""
+    index.  The pairs of a hot index are cut into a grid whose shape follows from its
+    measured work (``outer``), of at least ``rows`` by ``cols`` blocks (``grid``)."""
     if strategy == "outer":
         return _summands(a, b, None)
     if strategy == "grid":
@@ -63,7 +63,7 @@ def matmul(
 
     ``outer`` (column-by-row) joins ``A`` columns with ``B`` rows on the inner
     index; ``grid`` (row-by-column) runs the same pairing with a hot inner index
-    spread over a grid of at most ``rows * cols`` cells.  Both
+    spread over a grid of at least ``rows * cols`` cells.  Both
     first collapse repeated coordinates (their values add, so the product is
     unchanged), then sum the products per cell with partial aggregation.
     ``max_index`` crops both operands first.  Cells whose products cancel keep

@@ -2,11 +2,11 @@
 
 An equi-join sends every row of a key to one task, so a key that carries a large share
 of the pairs (a followed account with a tenth of all follows, a dense matrix column)
-makes one task do that share alone.  Here the pairs of a key form a rectangle of left
-rows by right rows, which is cut into blocks of ``BLOCK_ROWS`` rows a side.  Each row is
-copied once for every block of the other side, so each pair meets exactly once and no
-block has more than about ``BLOCK_ROWS`` squared pairs, whatever the size of the key.
-The copies are few beside the pairs: one for every ``BLOCK_ROWS`` of them.
+makes one task do that share alone.  Adaptive execution does not help: it goes by the
+bytes a task reads, not by the pairs it makes.  So the pairs of each key are counted
+first.  Where no key has more than ``BLOCK_PAIRS`` the join is a plain one.  Otherwise the
+pairs of a hot key form a rectangle of left rows by right rows, which is cut into blocks;
+each row is copied once for every block of the other side, and every pair meets once.
 """
 
 from __future__ import annotations
@@ -14,31 +14,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 256
+from quiver.session import fresh_dir
 
+BLOCK_PAIRS = 1 << 22  # some seconds of one task
+MOST_TASKS = 100_000  # more would only burden the scheduler
 
-def block_counts(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None) -> DataFrame:
-    """``on, _lefts, _rights``: the blocks a side of each key that needs more than one.
 
-    ``grid`` gives the most blocks for the left and for the right side.
+def block_counts(
+    left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None, block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
+    """``on, _lefts, _rights``: into how many blocks each side of a hot key is cut.
+
+    The shape follows from the rows of both sides: enough blocks for the key's pairs, and
+    more of them along the longer side, which copies the fewest rows.  ``grid`` gives the
+    fewest blocks of the left and of the right side.
     """
+    sizes = left.groupBy(on).agg(F.count("*").cast("double").alias("_l")).join(right.groupBy(on).agg(F.count("*").cast("double").alias("_r")), on)
+    needed = F.col("_l") * F.col("_r") / block_pairs
 
-    def sized(rows: DataFrame, name: str, most: int | None) -> DataFrame:
-        blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)
-        return rows.groupBy(on).agg((F.least(blocks, F.lit(most)) if most else blocks).cast("int").alias(name))
+    def blocks(own: str, fewest: int) -> Column:
+        side = F.col(own) / block_pairs**0.5  # squares, unless the other side is too short to be cut
+        return F.least(F.greatest(F.ceil(F.least(needed, side)), F.lit(fewest)), F.col(own)).cast("int")
 
-    rows, cols = grid or (None, None)
-    both = sized(left, "_lefts", rows).join(sized(right, "_rights", cols), on)
-    return both.where((F.col("_lefts") > 1) | (F.col("_rights") > 1))
+    rows, cols = grid or (1, 1)
+    return sizes.where(needed > 1).select(on, blocks("_l", rows).alias("_lefts"), blocks("_r", cols).alias("_rights"))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None) -> DataFrame:
-    """``left.join(right, on)`` with the pairs of each key dealt over blocks.
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None, block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
+    """``left.join(right, on)`` with the pairs of hot keys dealt over blocks.
 
     A row's block follows from a hash of its values, so a task that runs again deals it
     alike; equal rows share a block.  Other columns of the two sides need distinct names.
     """
-    blocks = block_counts(left, right, on, grid)
+    spark = left.sparkSession
+    hot = block_counts(left, right, on, grid, block_pairs)
+    total = hot.agg(F.sum(F.col("_lefts").cast("long") * F.col("_rights"))).first()[0]
+    if not total:
+        return left.join(right, on)
+    path = fresh_dir(spark, "hot-keys")
+    hot.write.parquet(path)  # few rows, whose size Spark then knows
+    blocks = spark.read.schema(hot.schema).parquet(path)
 
     def dealt(rows: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
         def count(name: str) -> Column:
@@ -49,9 +66,8 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str, grid: tuple[int, i
         return rows.join(blocks, on, "left").select(*rows.columns, block.alias(own[1]), copies.alias(other[1]))
 
     lefts, rights, keys = ("_lefts", "_left"), ("_rights", "_right"), [on, "_left", "_right"]
-    # Adaptive execution sizes tasks by the bytes they read, which say little about the
-    # pairs they make; a stated number keeps it from merging them.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A stated number keeps adaptive execution from merging tasks that read little and make much.
+    tasks = min(MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")) + total)
     sides = [dealt(left, lefts, rights), dealt(right, rights, lefts)]
     first, second = (rows.repartition(tasks, *keys) for rows in sides)
     return first.join(second, keys).drop("_left", "_right")
