@@ -65,6 +65,19 @@ def seed_centroids(
     return picked.select(cluster.cast("int").alias("cluster"), "centroid")
 
 
+def spread_seeds(values: DataFrame, ks: Iterable[int], value: str = "value") -> dict[int, list[float]]:
+    """The seeds of :func:`seed_centroids` in mode ``spread`` for several ``k``, from one sort of the values."""
+    distinct = values.select(F.col(value).cast("double").alias("centroid")).distinct()
+    positioned = with_positions(distinct, [F.col("centroid").asc()])
+    n = positioned.count()
+    if n == 0:
+        raise ValueError("no values to seed from")
+    places = {k: [1 + t * seed_stride(n, k) for t in range(k) if t * seed_stride(n, k) < n] for k in ks}
+    wanted = sorted({place for chosen in places.values() for place in chosen})
+    found = {r["position"]: r["centroid"] for r in positioned.where(F.col("position").isin(wanted)).collect()}
+    return {k: [found[place] for place in chosen] for k, chosen in places.items()}
+
+
 def collect_centroids(centroids: DataFrame, column: str = "centroid") -> list[float]:
     """Distinct centroid values, ascending (a handful of rows)."""
     rows = centroids.select(F.col(column).cast("double").alias("c")).distinct().orderBy("c").collect()
@@ -156,6 +169,7 @@ def lloyd_runs(
     last_iteration: int = MAX_ITERATIONS - 1,
     epsilon: float = EPSILON,
     save: Callable[[list[tuple]], None] | None = None,
+    errors: dict[str, float] | None = None,
 ) -> list[tuple]:
     """Iterate several independent runs over the same weighted points.
 
@@ -166,10 +180,11 @@ def lloyd_runs(
     ``|sse_t - sse_(t-1)| < epsilon`` (``sse`` before its first iteration is 0)
     or when ``t`` reaches ``last_iteration``.  Returns rows
     ``(run, iteration, cluster, centroid, size, sse)``; ``save`` gets those of each
-    step before the next one starts.
+    step before the next one starts.  ``errors`` holds the SSE before the first iteration of
+    runs that continue where they stopped.
     """
     active = {
-        run: (first, sorted(set(float(c) for c in cents)), 0.0)
+        run: (first, sorted(set(float(c) for c in cents)), (errors or {}).get(run, 0.0))
         for run, (first, cents) in starts.items()
         if first <= last_iteration
     }

@@ -115,3 +115,19 @@ def approx_quantiles(
     q = counts.agg(F.percentile_approx(value, probs, accuracy).alias("_q"))
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("probability"), F.col("_q").alias(value))
     return q.select(F.inline(pairs)).select(F.col("probability").cast("double"), F.col(value).cast("bigint"))
+
+
+def audited_counts(exported: DataFrame, edges: DataFrame) -> DataFrame:
+    """Where exported follower counts agree with the edges: ``user_id, exported, actual, status``.
+
+    ``exported`` has ``user_id, followers`` and may name a user more than once.  One row per
+    user on either side; ``status`` is ``match``, ``differs``, ``conflict`` (a user was exported
+    with several counts, so ``exported`` is null) or ``missing`` (not exported).
+    """
+    low, high, actual = F.col("low"), F.col("high"), F.coalesce("followers", F.lit(0))
+    ranges = exported.groupBy("user_id").agg(F.min("followers").alias("low"), F.max("followers").alias("high"))
+    status = F.when(low.isNull(), "missing").when(low != high, "conflict").when(low == actual, "match").otherwise("differs")
+    counts = follower_count(edges).withColumnRenamed("followed_id", "user_id")
+    return ranges.join(counts, "user_id", "full").select(
+        "user_id", F.when(low == high, low).alias("exported"), actual.alias("actual"), status.alias("status")
+    )

@@ -13,11 +13,14 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import degrees, graph, matrix
 from quiver.sources import (
+    load_edges,
     load_lines,
     parse_count_pairs,
     parse_edges,
@@ -425,9 +428,9 @@ def load_edge_text(spark: SparkSession, lines_path: str, table: str, quarantine_
     parsed, files = parse_edges(lines), lines.select("file").distinct()
     edges = valid_rows(parsed, "file", "line_no", "follower_id", "followed_id")
     for rows, path in ((edges, table), (quarantine(parsed), quarantine_dir)):
-        marked = rows.unionByName(files, allowMissingColumns=True)
+        marked = rows.unionByName(files, allowMissingColumns=True).hint("rebalance", "file")  # few files a source, several for a large one
         marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
-    columns = "line_id long, file string, line_no int, follower_id long, followed_id long"
+    columns = edges.schema
     loaded = spark.read.schema(columns).parquet(table).where("follower_id is not null")
     return loaded.select("line_id", "file", "line_no", "follower_id", "followed_id")
 
@@ -436,3 +439,52 @@ def edge_text_load(spark: SparkSession, folder: str) -> DataFrame:
     """The typed edge table of ``follow_lines``."""
     work = fresh_dir(spark, "edge-load")
     return load_edge_text(spark, f"{folder}/follow_lines.parquet", f"{work}/edges", f"{work}/quarantine")
+
+
+#: How the files under each folder are parsed, and the columns of their table.
+FOLDERS = {
+    "edges": (parse_edges, ["follower_id", "followed_id"]),
+    "counts": (parse_count_pairs, ["user_id", "followers"]),
+    "grouped": (parse_frequency_pairs, ["followers", "users"]),
+    "points": (parse_values, ["value"]),
+    "entries": (parse_matrix_entries, ["i", "j", "v"]),
+    "cells": (parse_product_cells, ["i", "j", "v"]),
+}
+
+
+def load_text_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of raw text files of all kinds and count the lines of each file.
+
+    The folder that a file lies in says how it is parsed; other files are left out.  The
+    records of each kind go to the table ``<output>/<kind>`` and the other lines, with
+    their file, number and reason, to ``<output>/quarantine/<kind>``; a rerun replaces
+    both.  Returns ``file, lines, valid, skipped, invalid``.
+    """
+    lines, statuses = load_lines(spark, folder), []
+    for kind, (parse, columns) in FOLDERS.items():
+        parsed = set_aside(parse(lines.where(F.col("file").startswith(f"{kind}/"))), f"{output}/quarantine/{kind}")
+        valid_rows(parsed, "file", "line_no", *columns).write.mode("overwrite").parquet(f"{output}/{kind}")
+        statuses.append(parsed.select("file", "status"))
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("valid", "skipped", "invalid")]
+    return reduce(DataFrame.union, statuses).groupBy("file").agg(F.count("*").alias("lines"), *counts)
+
+
+EXPORTED_COUNTS_AUDIT_JOB_SQL = f"""
+WITH exported AS (SELECT user_id, min(followers) AS low, max(followers) AS high FROM ({READ_COUNT_PAIRS_SQL}) GROUP BY user_id),
+     actual AS (SELECT followed_id AS user_id, count(*) AS actual FROM follows GROUP BY followed_id)
+SELECT user_id, CASE WHEN low = high THEN low END AS exported, coalesce(actual, 0) AS actual,
+       CASE WHEN low IS NULL THEN 'missing' WHEN low <> high THEN 'conflict'
+            WHEN low = coalesce(actual, 0) THEN 'match' ELSE 'differs' END AS status
+FROM exported FULL JOIN actual USING (user_id)
+"""
+
+
+def audit_counts_job(spark: SparkSession, lines_path: str, edges: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Compare exported ``user,count`` lines with the follower counts of ``edges``."""
+    staged = set_aside(parse_count_pairs(load_lines(spark, lines_path, "counts/")), quarantine_dir)
+    return degrees.audited_counts(valid_rows(staged, "user_id", "followers"), edges)
+
+
+def exported_counts_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``counts/`` files of ``count_lines`` against ``follows``."""
+    return audit_counts_job(spark, f"{folder}/count_lines.parquet", load_edges(spark, folder), fresh_dir(spark, "rejected-counts"))

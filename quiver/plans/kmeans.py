@@ -10,7 +10,7 @@ that are not numbers.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,12 +161,13 @@ def kmeans_text_job(
     return result
 
 
-def _iteration_writer(keys: list[str], path: str) -> Callable[[DataFrame], None]:
+def _iteration_writer(keys: list[str], path: str, resumed: bool = False) -> Callable[[DataFrame], None]:
     """What writes an iteration's centroids, one per line, to its own folder
     (``<path>/iteration=<t>``), so a stopped run can resume from the last one.
 
-    The first iteration replaces what an earlier run left under ``path``."""
-    modes = chain(["static"], repeat("dynamic"))
+    The first iteration replaces what an earlier run left under ``path``; a ``resumed`` run
+    keeps it and replaces only the iterations that it writes."""
+    modes = repeat("dynamic") if resumed else chain(["static"], repeat("dynamic"))
 
     def write(step: DataFrame) -> None:
         lines = step.select(*keys, F.col("centroid").cast("string").alias("value")).coalesce(1)
@@ -184,12 +185,56 @@ def final_centroids(result: DataFrame) -> list[float]:
 def restart_job(spark: SparkSession, lines_path: str, saved: DataFrame, output: str) -> DataFrame:
     """Resume every saved run from its last iteration's centroids and write each
     resumed iteration's centroids to
-    ``<output>/centroids/run_id=<run>/iteration=<t>``."""
+    ``<output>/centroids/run_id=<run>/iteration=<t>``, beside those already there."""
     parsed = set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine")
-    save = _iteration_writer(["run_id", "iteration"], f"{output}/centroids")
+    save = _iteration_writer(["run_id", "iteration"], f"{output}/centroids", resumed=True)
     return clustering.resume_runs(valid_rows(parsed, "value"), saved, save=save)
 
 
+def choose_k_job(spark: SparkSession, lines_path: str, output: str, ks: Iterable[int] = range(2, 9)) -> DataFrame:
+    """Cluster raw points for every ``k`` of ``ks`` and compare the errors: ``k, iterations, clusters, sse``.
+
+    All runs read the points together, one aggregate an iteration.  Each iteration is saved
+    to ``<output>/iterations`` before the next one starts.  A job that finds saved
+    iterations there continues after them, so a stopped job gives the same rows in the end.
+    """
+    points = valid_rows(set_aside(_parsed_values(spark, lines_path), f"{output}/quarantine"), "value")
+    path, keys = f"{output}/iterations", ["k", "iteration"]
+    schema = "cluster int, centroid double, size long, sse double, k int, iteration int"
+
+    def save(rows: list[tuple]) -> None:
+        steps = [(cluster, centroid, size, sse, int(k), t) for k, t, cluster, centroid, size, sse in rows]
+        writer = spark.createDataFrame(steps, schema).coalesce(1).write.mode("overwrite").partitionBy(*keys)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    save([])  # so that the folder exists
+    saved: dict[int, dict[int, list]] = {}
+    for r in spark.read.schema(schema).parquet(path).collect():  # a few rows an iteration
+        saved.setdefault(r["k"], {}).setdefault(r["iteration"], []).append(r)
+    starts, errors = {}, {}
+    for k, steps in saved.items():
+        last = max(steps)
+        sse, before = steps[last][0]["sse"], steps[last - 1][0]["sse"] if last else 0.0
+        if k in ks and abs(sse - before) >= clustering.EPSILON and last < clustering.MAX_ITERATIONS - 1:
+            starts[str(k)], errors[str(k)] = (last + 1, [r["centroid"] for r in steps[last]]), sse
+    weighted = clustering.weighted_points(points).persist()
+    try:
+        if new := [k for k in ks if k not in saved]:
+            starts |= {str(k): (0, seeds) for k, seeds in clustering.spread_seeds(weighted, new).items()}
+        clustering.lloyd_runs(weighted, starts, save=save, errors=errors)
+    finally:
+        weighted.unpersist()
+    steps = spark.read.schema(schema).parquet(path).where(F.col("k").isin(list(ks)))
+    last = steps.groupBy("k", "iteration").agg(F.count("*").cast("int").alias("clusters"), F.max("sse").alias("sse"))
+    newest = F.max_by(F.struct("clusters", "sse"), "iteration")
+    return last.groupBy("k").agg((F.max("iteration") + 1).alias("iterations"), newest.alias("last")).select("k", "iterations", "last.*")
+
+
+def kmeans_choose_k_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The raw points of ``value_lines`` in 2 to 8 clusters."""
+    return choose_k_job(spark, f"{folder}/value_lines.parquet", output or fresh_dir(spark, "kmeans-choice"))
+
+
 def kmeans_seed_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Seeds (percent 100, k 4, spread) of the raw points of ``value_lines``."""
     return seed_job(spark, f"{folder}/value_lines.parquet", output or fresh_dir(spark, "kmeans-seeds"))

@@ -35,6 +35,12 @@ def matrix_square_grid(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.matmul(load_matrix(spark, folder), strategy="grid")
 
 
+def matrix_square_skewed_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """``A x A`` over all entries, each hot inner index on a grid whose shape follows
+    from its measured work."""
+    return matrix.matmul(load_matrix(spark, folder), strategy="outer")
+
+
 CROP_MATRIX_SQL = """
 SELECT i, j, v FROM matrix_entries WHERE i <= 115000 AND j <= 115000
 """

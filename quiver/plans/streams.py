@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.session import fresh_dir
-from quiver.streaming.follower_counts import start_follower_count_stream
+from quiver.streaming.daily_accounts import daily_lists, start_daily_accounts_stream
+from quiver.streaming.follower_counts import current_counts, current_histogram, start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
 
 
@@ -30,7 +31,7 @@ def follower_count_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/results")
+    return current_counts(spark, f"{work}/results")
 
 
 def degree_histogram_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,24 @@ def degree_histogram_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint", f"{work}/histogram"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/histogram")
+    return current_histogram(spark, f"{work}/histogram")
+
+
+DAILY_TOP_ACCOUNTS_STREAM_SQL = """
+SELECT CAST(followed_at AS DATE) AS day,
+       row_number() OVER (PARTITION BY CAST(followed_at AS DATE) ORDER BY count(DISTINCT follower_id) DESC, followed_id) AS position,
+       followed_id, count(DISTINCT follower_id) AS new_followers
+FROM follows WHERE followed_at IS NOT NULL GROUP BY CAST(followed_at AS DATE), followed_id
+QUALIFY position <= 10
+"""
+
+
+def daily_top_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts that gained most followers on each day, late rows included."""
+    work = fresh_dir(spark, "daily-accounts")
+    query = start_daily_accounts_stream(spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint")
+    query.awaitTermination()
+    return daily_lists(spark, f"{work}/results")
 
 
 def edge_lines_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Readers and writers: Parquet tables, raw text lines and text sinks."""
 
+from quiver.sources.folders import numbered_lines
 from quiver.sources.lines import (
     INVALID,
     SKIPPED,
@@ -36,6 +37,7 @@ __all__ = [
     "load_matrix",
     "load_table",
     "matrix_cell_line",
+    "numbered_lines",
     "parse_count_pairs",
     "parse_edges",
     "parse_edges_lenient",

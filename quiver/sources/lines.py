@@ -27,6 +27,7 @@ from quiver.functions.parse import (
     strict_long,
     trim_blanks,
 )
+from quiver.sources.folders import numbered_lines
 
 LINES_SCHEMA = T.StructType(
     [
@@ -41,16 +42,14 @@ VALID, SKIPPED, INVALID = "valid", "skipped", "invalid"
 
 
 def load_lines(spark: SparkSession, path: str, file_prefix: str | None = None) -> DataFrame:
-    """Read raw lines from a lines table (``*.parquet``) or from headerless text files.
+    """Read raw lines from a lines table (``*.parquet``) or from a folder of headerless text files.
 
     A lines table has ``line_id, file, line_no, line``; ``file_prefix`` keeps only the
     lines of files under that folder, e.g. ``counts/``, which is pushed into the scan.
-    Text files are all read.  Their lines have no number, and ``line_id`` follows from
-    the file and the text, so it is the same on every run; equal lines of a file share it.
+    Text files are numbered by :func:`~quiver.sources.folders.numbered_lines`.
     """
     if not path.rstrip("/").endswith(".parquet"):
-        text = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-        return text.select(F.xxhash64("file", "line").alias("line_id"), "file", F.lit(None).cast("int").alias("line_no"), "line")
+        return numbered_lines(spark, path, file_prefix or "")
     df = spark.read.parquet(path).select("line_id", "file", "line_no", "line")
     if file_prefix is not None:
         df = df.filter(F.col("file").startswith(file_prefix))

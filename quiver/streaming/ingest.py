@@ -12,12 +12,12 @@ once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quiver.sources import parse_edges, quarantine, valid_rows
+from quiver.streaming.changes import all_changes, write_changes
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+EDGES = "line_id long, follower_id long, followed_id long"
 
 
 def start_edge_ingest(
@@ -38,12 +38,8 @@ def start_edge_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = batch.persist()
-        for rows, path in (
-            (valid_rows(staged, "follower_id", "followed_id"), edges_dir),
-            (quarantine(staged), quarantine_dir),
-        ):
-            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .options(**_DYNAMIC).partitionBy("batch_id").parquet(path))
+        write_changes(valid_rows(staged, "follower_id", "followed_id"), edges_dir, batch_id)
+        write_changes(quarantine(staged), quarantine_dir, batch_id)
         staged.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -53,4 +49,4 @@ def start_edge_ingest(
 
 def ingested_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
     """The edge table as ``line_id, follower_id, followed_id``."""
-    return spark.read.parquet(edges_dir).select("line_id", "follower_id", "followed_id")
+    return all_changes(spark, edges_dir, EDGES).drop("batch_id")

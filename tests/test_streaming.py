@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quiver.operators import degrees
 from quiver.plans import streams
 from quiver.sources import load_follows, parse_edges, valid_rows
-from quiver.streaming.follower_counts import start_follower_count_stream
+from quiver.streaming import daily_accounts
+from quiver.streaming.changes import write_changes
+from quiver.streaming.follower_counts import current_counts, current_histogram, start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
 
 
@@ -34,9 +36,46 @@ def test_counts_and_histogram_survive_restart(spark, sf001, tmp_path):
     spark.read.parquet(parts[2]).write.mode("append").parquet(source)
     start_follower_count_stream(spark, source, results, ckpt, hist, max_files_per_trigger=1).awaitTermination()
     expected = sorted(map(tuple, degrees.follower_count(follows.select("followed_id")).collect()))
-    assert sorted(map(tuple, spark.read.parquet(results).collect())) == expected
+    assert sorted(map(tuple, current_counts(spark, results).collect())) == expected
     expected_hist = sorted(map(tuple, degrees.degree_histogram(degrees.follower_count(follows)).collect()))
-    assert sorted(map(tuple, spark.read.parquet(hist).collect())) == expected_hist
+    assert sorted(map(tuple, current_histogram(spark, hist).collect())) == expected_hist
+
+
+def test_a_batch_writes_only_the_counts_it_changes(spark, tmp_path):
+    source, results, ckpt = (str(tmp_path / name) for name in ("source", "results", "ckpt"))
+    for rows in ([(1, 5), (2, 5), (1, 6)], [(3, 5), (3, 7)]):
+        spark.createDataFrame(rows, "follower_id long, followed_id long").write.mode("append").parquet(source)
+        start_follower_count_stream(spark, source, results, ckpt).awaitTermination()
+    written = spark.read.parquet(results).orderBy("batch_id", "followed_id").select("followed_id", "followers", "batch_id")
+    first, second = sorted({r.batch_id for r in written.collect()})
+    assert list(map(tuple, written.collect())) == [(5, 2, first), (6, 1, first), (5, 3, second), (7, 1, second)]
+    write_changes(spark.createDataFrame([(5, 3), (7, 1)], "followed_id long, followers long"), results, second)  # it runs again
+    assert sorted(map(tuple, current_counts(spark, results).collect())) == [(5, 3), (6, 1), (7, 1)]
+
+
+def test_late_and_repeated_rows_correct_past_days(spark, tmp_path):
+    source, results, ckpt = (str(tmp_path / name) for name in ("source", "results", "ckpt"))
+    at = lambda day, hour: f"2024-03-0{day} {hour:02}:59:59"
+    parts = [
+        [(f, 5, at(1, 0)) for f in range(3)] + [(f, 4, at(1, 23)) for f in range(3)] + [(1, 4, at(1, 23)), (1, 9, None)],
+        [(7, 9, at(2, 0)), (9, 9, at(2, 0))],
+        [(3, 5, at(1, 1)), (0, 5, at(1, 2)), (7, 9, at(2, 5))],  # late: one new follower, one known, one known again
+    ]
+    for rows in parts:
+        table = spark.createDataFrame(rows, "follower_id long, followed_id long, at string")
+        table.selectExpr("follower_id", "followed_id", "cast(at as timestamp) as followed_at").write.mode("append").parquet(source)
+        daily_accounts.start_daily_accounts_stream(spark, source, results, ckpt, most=2).awaitTermination()
+        found = [(r.day.day, *r[1:]) for r in daily_accounts.daily_lists(spark, results).orderBy("day", "position").collect()]
+        if rows is parts[0]:
+            assert found == [(1, 1, 4, 3), (1, 2, 5, 3)]
+    assert found == [(1, 1, 5, 4), (1, 2, 4, 3), (2, 1, 9, 2)]
+
+
+def test_an_ingest_without_valid_lines_gives_no_rows(spark, tmp_path):
+    columns = "line_id long, file string, line_no int, line string"
+    for name, rows in (("none", []), ("bad", [(1, "edges/a", 1, "no edge")])):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}/follow_lines.parquet")
+        assert streams.edge_lines_ingest_stream(spark, f"{tmp_path}/{name}").collect() == []
 
 
 def test_ingest_writes_each_line_once_across_restarts(spark, sf001, tmp_path):
