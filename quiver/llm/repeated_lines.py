@@ -8,16 +8,15 @@ a passage is found inside other text too; sentences and lines give it its exact
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quiver.llm.texts import bound_batches, ddl, id_and_text, join_spread, record_batch
+from quiver.llm.texts import bound_batches, ddl, record_batch
 from quiver.session import fresh_dir
 from quiver.sources.tables import load_table
 
@@ -25,6 +24,9 @@ FEWEST_WORDS = 8  # shorter lines and sentences repeat by chance
 PASSAGE_WORDS = 50  # what repeats at this length is found wherever it begins
 RUN_WORDS = 26
 HELD_WORDS = 1_000_000
+SAMPLED = 64  # one document of so many is read first, to learn which units are very frequent
+FREQUENT_TIMES, FREQUENT_UNITS = 100, 1000  # of those that occur so often there, so many are dealt over several tasks
+SALTS = 64
 
 SPACES = np.array([chr(c).isspace() for c in range(0x3002)])  # no white space comes later
 STOPS = np.array([ord(c) for c in ".!?…。！？"], np.uint32)
@@ -81,42 +83,67 @@ def units(text: str, fewest_words: int, numbers: WordNumbers) -> Iterator[tuple[
     spans = np.unique(first * (len(words) + 1) + after)
     first, after = np.divmod(spans, len(words) + 1)
     for a, b, start, end in zip(first.tolist(), after.tolist(), starts[first].tolist(), ends[after - 1].tolist()):
-        yield start, end, b - a, hashlib.blake2b(" ".join(words[a:b]).encode(), digest_size=16).digest()
+        yield start, end, b - a, xxhash.xxh3_128_digest(" ".join(words[a:b]).encode())
+
+
+def text_key() -> Column:
+    """What tells documents without an id apart: a hash of their text; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
 
 
 def unit_digests(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
-    """One row for each unit of ``fewest_words`` or more: ``doc_id, start, end, words, digest``."""
-    types = {"doc_id": "long", "start": "long", "end": "long", "words": "long", "digest": "binary"}
+    """One row for each unit of ``fewest_words`` or more: ``doc_id, text_key, start, end, words, digest``."""
+    types = {"doc_id": "long", "text_key": "long", "start": "long", "end": "long", "words": "long", "digest": "binary"}
 
     def found_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"]
-            found = [(i, *unit) for i, text in zip(ids, texts) for unit in units(text.as_py(), fewest_words, numbers)]
+            ids, keys, texts = batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]
+            found = [(i, k, *unit) for i, k, text in zip(ids, keys, texts) for unit in units(text.as_py(), fewest_words, numbers)]
             if found:
                 yield record_batch(types, *map(list, zip(*found)))
 
-    return id_and_text(docs).mapInArrow(found_units, ddl(types))
+    bound_batches(docs.sparkSession)
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    return texts.mapInArrow(found_units, ddl(types))
+
+
+def frequent_digests(docs: DataFrame, fewest_words: int) -> list[bytes]:
+    """Digests of very frequent units, by a sample.  They only decide which rows share a task."""
+    sample = docs.where(F.pmod(F.xxhash64(F.lit("units"), "doc_id"), F.lit(SAMPLED)) == 0)
+    counts = unit_digests(sample, fewest_words).groupBy("digest").count().where(F.col("count") >= FREQUENT_TIMES)
+    return [bytes(r["digest"]) for r in counts.orderBy(F.desc("count"), "digest").limit(FREQUENT_UNITS).collect()]
 
 
 def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """The passages to remove from ``docs`` so that each stays once, in the smallest ``doc_id``.
 
     One row per removed line, sentence or run of words: ``doc_id``, ``start`` and ``end``
-    (characters in the original text), ``words``, and ``kept_doc_id`` and ``kept_start``,
-    where its earliest occurrence is.  Rows of one passage may overlap.  A null id ranks
-    after all others; null and empty texts have no passages.  Repeated rows of one id are
-    one document and share what is removed.
+    (characters in the original text), ``words``, ``kept_doc_id`` and ``kept_start``,
+    where its earliest occurrence is, and ``text_key``, which is null unless ``doc_id`` is.
+    Rows of one passage may overlap.  A null id ranks after all others, and rows with null
+    ids are documents of their own unless their texts are equal; null and empty texts have
+    no passages.  Repeated rows of one id are one document and share what is removed.
+
+    Every text is hashed once and every unit moves once.  A very frequent unit is dealt
+    over ``SALTS`` groups, whose earliest occurrences are then compared.
     """
-    found = unit_digests(docs, fewest_words)
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
-    kept = found.groupBy("digest").agg(F.min(rank).alias("kept"), F.count("*").alias("times")).where("times > 1")
-    return (
-        join_spread(found, kept, "digest")
-        .where(rank != F.col("kept"))
-        .select("doc_id", "start", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
-        .distinct()
-    )
+    spark, frequent = docs.sparkSession, frequent_digests(docs, fewest_words)
+    is_frequent = F.col("digest").isin(frequent) if frequent else F.lit(False)
+    salt = F.when(is_frequent, F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SALTS)) + 1).otherwise(0)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
+    rows = unit_digests(docs, fewest_words).select("*", salt.alias("salt"), place.alias("place"))
+    group = Window.partitionBy("digest", "salt").orderBy("place")
+    ranked = rows.select("*", F.first("place").over(group).alias("kept"), F.lag("place").over(group).alias("before"))
+    later = ranked.where(~F.col("place").eqNullSafe(F.col("before")) & ((F.col("place") != F.col("kept")) | (F.col("salt") > 0)))
+    if frequent:
+        path = fresh_dir(spark, "repeated-units")
+        later = later.drop("before", "place").withColumn("digest", F.when(F.col("salt") > 0, F.col("digest")))
+        later.write.parquet(path)  # once, for the earliest places and the result
+        later = spark.read.schema(later.schema).parquet(path)
+        first = later.where("salt > 0").groupBy("digest").agg(F.min("kept").alias("first"))  # a row for each frequent unit
+        later = later.join(F.broadcast(first), "digest", "left").withColumn("kept", F.coalesce("first", "kept")).where(place != F.col("kept"))
+    return later.select("doc_id", "start", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"), "text_key")
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -139,8 +166,8 @@ def cut(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` with the spans of ``removed`` cut out of ``text``; the other columns stay."""
+def with_spans(docs: DataFrame, removed: DataFrame, how: str) -> DataFrame:
+    """``docs`` with the spans of ``removed`` cut out of ``text``, and these rows as ``_spans``."""
     bound_batches(docs.sparkSession)
 
     @F.arrow_udf("string")
@@ -148,9 +175,16 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
         pairs = ((t.as_py(), s.as_py()) for t, s in zip(texts, spans))
         return pa.array([cut(t, [(x["start"], x["end"]) for x in s]) if t and s else t for t, s in pairs], pa.string())
 
-    spans = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", rest("text", "_spans")).select(*docs.columns)
+    span = F.struct("start", "end", "words", "kept_doc_id", "kept_start")
+    spans = removed.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_of")).agg(F.collect_list(span).alias("_spans"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_of"))
+    joined = docs.withColumn("_key", text_key()).join(spans, same, how)
+    return joined.withColumn("text", rest("text", F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))))
+
+
+def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` with the spans of ``removed`` cut out of ``text``; the other columns stay."""
+    return with_spans(docs, removed, "left").select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,11 +193,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     The rows of ``repeated_lines`` with ``cleaned_length`` (characters) and ``cleaned_sha256``
     of their document's text without all of its repeated passages.
     """
-    docs, path = load_table(spark, folder, "documents").select("doc_id", "text"), fresh_dir(spark, "repeated-passages")
-    found = repeated_lines(docs)
-    found.write.parquet(path)  # once, for the removal and for the result
-    removed = spark.read.schema(found.schema).parquet(path)
-    cleaned = remove_lines(docs, removed).select(
-        F.col("doc_id").alias("_id"), F.length("text").alias("cleaned_length"), F.sha2("text", 256).alias("cleaned_sha256")
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = with_spans(docs, repeated_lines(docs), "inner")
+    return cleaned.select(
+        "doc_id", F.inline("_spans"), F.length("text").alias("cleaned_length"), F.sha2("text", 256).alias("cleaned_sha256")
     )
-    return removed.join(cleaned.distinct(), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")

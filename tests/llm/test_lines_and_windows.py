@@ -4,6 +4,8 @@ import hashlib
 import random
 from pathlib import Path
 
+import pytest
+
 from quiver.llm import chat_windows, license_scan, repeated_lines, site_boilerplate
 
 
@@ -12,7 +14,7 @@ def test_later_occurrences_go_and_offsets_fit(spark):
     rows = [(5, f"start\n{line.upper()}\nend {line}"), (2, f"é👍\n{line}\nshort line\n{line}"), (7, "short line"), (None, line), (8, None), (9, "")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, start string")
     removed = repeated_lines.repeated_lines(docs)
-    found = sorted((tuple(r) for r in removed.collect()), key=repr)
+    found = sorted((tuple(r)[:6] for r in removed.collect()), key=repr)
     at = len(f"é👍\n{line}\nshort line\n")
     assert found == [(2, at, at + len(line), 8, 2, 3), (5, 6, 6 + len(line), 8, 2, 3), (None, 0, len(line), 8, 2, 3)]
     cleaned = {r.doc_id: r.text for r in repeated_lines.remove_lines(docs, removed).collect()}
@@ -39,6 +41,43 @@ def test_passages_inside_longer_lines_go(spark):
     assert all(set(texts[i].split()) - set(passage.split()) <= set(cleaned[i].split()) for i in (4, 5))
 
 
+def later_units(rows):
+    """For each unit but the earliest of its digest: where it is and where that one is."""
+    first, found = {}, []
+    ranked = sorted(enumerate(rows), key=lambda r: (r[1][0] is None, r[1][0] or 0))
+    for n, (i, text) in ranked:
+        for start, end, words, digest in sorted(repeated_lines.units(text or "", 8, repeated_lines.WordNumbers())):
+            if digest in first:
+                found.append((i, start, end, words, *first[digest]))
+            first.setdefault(digest, (i, start))
+    return sorted(found, key=repr)
+
+
+@pytest.mark.parametrize("frequent", [False, True])
+def test_every_later_unit_goes_however_it_is_dealt(spark, monkeypatch, frequent):
+    if frequent:
+        monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
+        monkeypatch.setattr(repeated_lines, "FREQUENT_TIMES", 3)
+    rng = random.Random(12)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 9, 60]))) + "." for _ in range(25)]
+    rows = [(i, "\n".join(rng.choices(lines, weights=range(1, 26), k=rng.randrange(9)))) for i in range(80)] + [(90, None), (91, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_lines.repeated_lines(docs).collect()
+    assert sorted((tuple(r)[:6] for r in found), key=repr) == later_units(rows)
+
+
+def test_rows_without_an_id_keep_their_own_text(spark):
+    line = "one two three four five six seven eight"
+    texts = [f"{line}\nfirst", "another text, which nothing else repeats at all, not even here", None]
+    docs = spark.createDataFrame([(1, line), *((None, t) for t in texts)], "doc_id long, text string")
+    cleaned = repeated_lines.remove_lines(docs, repeated_lines.repeated_lines(docs)).where("doc_id is null").collect()
+    assert {r.text for r in cleaned} == {"first", *texts[1:]}
+
+
+def test_an_empty_table_has_no_repeats(spark):
+    assert repeated_lines.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_the_whole_table_is_cleaned(spark, tmp_path):
     line = "one two three four five six seven eight"
     rows = [(1, f"{line}\nfirst"), (2, f"{line}\nsecond"), (3, "third")]
