@@ -31,9 +31,9 @@ CLASS_UNITS = 24
 ENDINGS = 128  # units of rarer words, by their last two bytes; the last one holds all other endings
 HIDDEN = 32
 WINDOW = 32  # tokens through which errors are propagated
-STREAMS = 256  # texts read side by side in training
+STREAMS = 256  # texts read side by side in training, fewer where that would leave under FEWEST_STEPS steps
 ROUNDS = 3  # each learns from its own part of the documents
-FEWEST_STEPS = 200  # a task with fewer texts reads them again
+FEWEST_STEPS = 100
 HELD_TOKENS = 1 << 20  # that a task learns from at once
 FREQUENT_WORDS = 100_000  # words whose counts every task holds; those of others are joined
 HELD_WORDS = 400_000
@@ -152,22 +152,18 @@ class Network:
         step = total = 0
         for units in parts:
             total += len(units)
-            count = max(1, min(STREAMS, len(units) // WINDOW))
+            count = max(1, min(STREAMS, len(units) // (WINDOW * FEWEST_STEPS)))
             length = -(-len(units) // count)
             joined = np.concatenate([[0], np.resize(units, count * length)])  # the end of a text comes before the first
             given, wanted = joined[:-1].reshape(count, length), joined[1:].reshape(count, length)
-            first = total == len(units)
-            while True:
-                state = np.zeros((count, HIDDEN), np.float32)
-                for at in range(0, length, WINDOW):
-                    step += 1
-                    state, slopes = self._slopes(state, given[:, at : at + WINDOW], wanted[:, at : at + WINDOW])
-                    for k, slope in slopes.items():
-                        means[k] += 0.1 * (slope - means[k])
-                        squares[k] += 0.01 * (slope * slope - squares[k])
-                        self.parts[k] += rate * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-6)
-                if not first or step >= FEWEST_STEPS:
-                    break
+            state = np.zeros((count, HIDDEN), np.float32)
+            for at in range(0, length, WINDOW):
+                step += 1
+                state, slopes = self._slopes(state, given[:, at : at + WINDOW], wanted[:, at : at + WINDOW])
+                for k, slope in slopes.items():
+                    means[k] += 0.1 * (slope - means[k])
+                    squares[k] += 0.01 * (slope * slope - squares[k])
+                    self.parts[k] += rate * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-6)
         return total
 
     def _slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
