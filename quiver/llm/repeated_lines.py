@@ -9,6 +9,8 @@ a passage is found inside other text too; sentences and lines give it its exact
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -131,19 +133,27 @@ def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFra
     spark, frequent = docs.sparkSession, frequent_digests(docs, fewest_words)
     is_frequent = F.col("digest").isin(frequent) if frequent else F.lit(False)
     salt = F.when(is_frequent, F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SALTS)) + 1).otherwise(0)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
-    rows = unit_digests(docs, fewest_words).select("*", salt.alias("salt"), place.alias("place"))
-    group = Window.partitionBy("digest", "salt").orderBy("place")
-    ranked = rows.select("*", F.first("place").over(group).alias("kept"), F.lag("place").over(group).alias("before"))
-    later = ranked.where(~F.col("place").eqNullSafe(F.col("before")) & ((F.col("place") != F.col("kept")) | (F.col("salt") > 0)))
+    rows = unit_digests(docs, fewest_words).withColumn("salt", salt.cast("int"))
+    group = Window.partitionBy("digest", "salt").orderBy(F.asc_nulls_last("doc_id"), "text_key", "start")
+    place = ["doc_id", "text_key", "start"]  # as single columns, or Spark would move them twice
+    ranked = rows.select(
+        "*", F.row_number().over(group).alias("number"),
+        *[F.first(c).over(group).alias(f"kept_{c}") for c in place],
+        *[F.lag(c).over(group).alias(f"before_{c}") for c in place],
+    )
+    repeated = reduce(and_, [F.col(c).eqNullSafe(F.col(f"before_{c}")) for c in place]) & (F.col("number") > 1)
+    later = ranked.where(~repeated & ((F.col("number") > 1) | (F.col("salt") > 0))).drop("number", *[f"before_{c}" for c in place])
     if frequent:
         path = fresh_dir(spark, "repeated-units")
-        later = later.drop("before", "place").withColumn("digest", F.when(F.col("salt") > 0, F.col("digest")))
-        later.write.parquet(path)  # once, for the earliest places and the result
+        later = later.withColumn("digest", F.when(F.col("salt") > 0, F.col("digest")))
+        later.write.option("compression", "zstd").parquet(path)  # once, for the earliest places and the result
         later = spark.read.schema(later.schema).parquet(path)
-        first = later.where("salt > 0").groupBy("digest").agg(F.min("kept").alias("first"))  # a row for each frequent unit
-        later = later.join(F.broadcast(first), "digest", "left").withColumn("kept", F.coalesce("first", "kept")).where(place != F.col("kept"))
-    return later.select("doc_id", "start", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"), "text_key")
+        ranks = F.struct(F.col("kept_doc_id").isNull().alias("unnamed"), *[f"kept_{c}" for c in place])
+        first = later.where("salt > 0").groupBy("digest").agg(F.min(ranks).alias("first"))  # a row for each frequent unit
+        kept = [F.when(F.col("first").isNull(), F.col(f"kept_{c}")).otherwise(F.col(f"first.kept_{c}")).alias(f"kept_{c}") for c in place]
+        later = later.join(F.broadcast(first), "digest", "left").select(*place, "end", "words", *kept)
+        later = later.where(~reduce(and_, [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in place]))
+    return later.select("doc_id", "start", "end", "words", "kept_doc_id", "kept_start", "text_key")
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
