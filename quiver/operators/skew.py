@@ -4,7 +4,8 @@ An equi-join sends every row of a key to one task, so a key that carries a large
 of the pairs (a followed account with a tenth of all follows, a dense matrix column)
 makes one task do that share alone.  Adaptive execution does not help: it goes by the
 bytes a task reads, not by the pairs it makes.  So the pairs of each key are counted
-first.  Where no key has more than ``BLOCK_PAIRS`` the join is a plain one.  Otherwise the
+first; their sum gives the number of tasks.  Where no key has more than ``BLOCK_PAIRS``
+each row is shuffled by its key, as in a plain join.  Otherwise the
 pairs of a hot key form a rectangle of left rows by right rows, which is cut into blocks;
 each row is copied once for every block of the other side, and every pair meets once.
 """
@@ -16,10 +17,16 @@ from pyspark.sql import functions as F
 
 from quiver.session import fresh_dir
 
-BLOCK_PAIRS = 1 << 22  # some seconds of one task
+BLOCK_PAIRS = 1 << 20  # about a second of one task
 MOST_TASKS = 100_000  # more would only burden the scheduler
 
 
+def key_sizes(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """``on, _l, _r``: how many rows each side has of the keys that both have."""
+    lefts, rights = (rows.groupBy(on).agg(F.count("*").cast("double").alias(name)) for rows, name in ((left, "_l"), (right, "_r")))
+    return lefts.join(rights, on)
+
+
 def block_counts(
     left: DataFrame, right: DataFrame, on: str, grid: tuple[int, int] | None = None, block_pairs: int = BLOCK_PAIRS
 ) -> DataFrame:
@@ -29,7 +36,6 @@ def block_counts(
     more of them along the longer side, which copies the fewest rows.  ``grid`` gives the
     fewest blocks of the left and of the right side.
     """
-    sizes = left.groupBy(on).agg(F.count("*").cast("double").alias("_l")).join(right.groupBy(on).agg(F.count("*").cast("double").alias("_r")), on)
     needed = F.col("_l") * F.col("_r") / block_pairs
 
     def blocks(own: str, fewest: int) -> Column:
@@ -37,7 +43,7 @@ def block_counts(
         return F.least(F.greatest(F.ceil(F.least(needed, side)), F.lit(fewest)), F.col(own)).cast("int")
 
     rows, cols = grid or (1, 1)
-    return sizes.where(needed > 1).select(on, blocks("_l", rows).alias("_lefts"), blocks("_r", cols).alias("_rights"))
+    return key_sizes(left, right, on).where(needed > 1).select(on, blocks("_l", rows).alias("_lefts"), blocks("_r", cols).alias("_rights"))
 
 
 def balanced_join(
@@ -49,10 +55,15 @@ def balanced_join(
     alike; equal rows share a block.  Other columns of the two sides need distinct names.
     """
     spark = left.sparkSession
-    hot = block_counts(left, right, on, grid, block_pairs)
-    total = hot.agg(F.sum(F.col("_lefts").cast("long") * F.col("_rights"))).first()[0]
-    if not total:
+    pairs = F.col("_l") * F.col("_r")
+    total, most = key_sizes(left, right, on).agg(F.coalesce(F.sum(pairs), F.lit(0.0)), F.coalesce(F.max(pairs), F.lit(0.0))).first()
+    if total <= block_pairs:
         return left.join(right, on)
+    # A stated number keeps adaptive execution from merging tasks that read little and make much.
+    tasks = min(MOST_TASKS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total / block_pairs) + 1))
+    if most <= block_pairs:
+        return left.repartition(tasks, on).join(right.repartition(tasks, on), on)
+    hot = block_counts(left, right, on, grid, block_pairs)
     path = fresh_dir(spark, "hot-keys")
     hot.write.parquet(path)  # few rows, whose size Spark then knows
     blocks = spark.read.schema(hot.schema).parquet(path)
@@ -66,8 +77,6 @@ def balanced_join(
         return rows.join(blocks, on, "left").select(*rows.columns, block.alias(own[1]), copies.alias(other[1]))
 
     lefts, rights, keys = ("_lefts", "_left"), ("_rights", "_right"), [on, "_left", "_right"]
-    # A stated number keeps adaptive execution from merging tasks that read little and make much.
-    tasks = min(MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")) + total)
     sides = [dealt(left, lefts, rights), dealt(right, rights, lefts)]
     first, second = (rows.repartition(tasks, *keys) for rows in sides)
     return first.join(second, keys).drop("_left", "_right")
