@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiver.functions.dates import utc_day
 from quiver.operators.ranking import with_positions
 
 # Upper-inclusive bin bounds of the follower histogram: 1, 2-5, 6-25, 26 and up.
@@ -131,3 +132,27 @@ def audited_counts(exported: DataFrame, edges: DataFrame) -> DataFrame:
     return ranges.join(counts, "user_id", "full").select(
         "user_id", F.when(low == high, low).alias("exported"), actual.alias("actual"), status.alias("status")
     )
+
+
+def daily_followers(follows: DataFrame) -> DataFrame:
+    """``day, followed_id, followers``: the rows of each UTC day of ``followed_at``; undated ones share a null day."""
+    return follows.groupBy(utc_day(F.col("followed_at")).alias("day"), "followed_id").agg(F.count("*").alias("followers"))
+
+
+def follower_milestones(follows: DataFrame) -> DataFrame:
+    """When each account got its 1st, 10th, 100th and further follower.
+
+    Returns ``followed_id, milestone, reached_at``.  A follower counts once, from its earliest
+    ``followed_at``; those without a date joined before all others and give a null time.
+
+    All followers are sorted at once over range partitions, so those of one account may
+    lie in many tasks; a milestone is then a known place in that order.
+    """
+    joined = follows.groupBy("followed_id", "follower_id").agg(F.min("followed_at").alias("reached_at"))
+    placed = with_positions(joined, [F.col("followed_id"), F.col("reached_at"), F.col("follower_id")], "place")
+    accounts = placed.groupBy("followed_id").agg(F.min("place").alias("first"), F.count("*").alias("followers"))
+    powers = F.array(*[F.lit(10**k).cast("long") for k in range(19)])
+    reached = F.explode(F.filter(powers, lambda n: n <= F.col("followers")))
+    wanted = accounts.select("followed_id", "first", reached.alias("milestone"))
+    wanted = wanted.select("followed_id", "milestone", (F.col("first") + F.col("milestone") - 1).alias("place"))
+    return wanted.join(placed.select("place", "reached_at"), "place").select("followed_id", "milestone", "reached_at")

@@ -94,6 +94,28 @@ def degree_distribution_head(spark: SparkSession, folder: str) -> DataFrame:
     return degrees.distribution_head(freq.filter(F.col("followers") >= 1), "followers", 10)
 
 
+FOLLOWER_COUNT_BY_DAY_SQL = """
+SELECT CAST(followed_at AS DATE) AS day, followed_id, count(*) AS followers FROM follows GROUP BY ALL
+"""
+
+
+def follower_count_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Followers that each user gained per day, undated follows apart."""
+    return degrees.daily_followers(load_follows(spark, folder))
+
+
+FOLLOWER_MILESTONES_SQL = """
+WITH f AS (SELECT followed_id, follower_id, min(followed_at AT TIME ZONE 'UTC') AS reached_at FROM follows GROUP BY ALL)
+SELECT followed_id, row_number() OVER (PARTITION BY followed_id ORDER BY reached_at NULLS FIRST) AS milestone, reached_at
+FROM f QUALIFY regexp_full_match(CAST(milestone AS VARCHAR), '10*')
+"""
+
+
+def follower_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """When each account reached 1, 10, 100 and more followers."""
+    return degrees.follower_milestones(load_follows(spark, folder))
+
+
 FOLLOWER_COUNT_TEXT_IDS_SQL = """
 WITH t AS (SELECT list_filter(string_split(line, ','), lambda x: x <> '') AS tok FROM follow_lines)
 SELECT tok[2] AS followed, count(*) AS followers FROM t WHERE len(tok) >= 2 GROUP BY tok[2]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import degrees, graph, matrix
+from quiver.operators.ranking import with_positions
 from quiver.sources import (
     load_edges,
     load_lines,
@@ -416,6 +417,61 @@ def cell_lines_sum_job(spark: SparkSession, folder: str) -> DataFrame:
     return cell_sum_job(spark, f"{folder}/matrix_lines.parquet", fresh_dir(spark, "cell-sums"))
 
 
+MATRIX_PRODUCT_JOB_SQL = f"""
+WITH {_ENTRY_CTE}, {_CELL_CTE}
+SELECT e.i, c.j, CAST(sum(e.v * c.v) AS BIGINT) AS v FROM e JOIN c ON e.j = c.i GROUP BY e.i, c.j
+"""
+
+
+def multiply_saved_job(spark: SparkSession, entries_path: str, cells_path: str, output: str) -> DataFrame:
+    """Multiply the matrix of ``row col value`` lines by the saved product of an earlier run.
+
+    The result is written as ``row:col,value`` lines to ``<output>/product``, which a further
+    run can take as its ``cells_path``; rejected lines go to ``<output>/quarantine``.
+    """
+    entries = set_aside(parse_matrix_entries(load_lines(spark, entries_path, "entries/")), f"{output}/quarantine/entries")
+    cells = set_aside(parse_product_cells(load_lines(spark, cells_path, "cells/")), f"{output}/quarantine/cells")
+    write_matrix(matrix.matmul(valid_rows(entries, "i", "j", "v"), valid_rows(cells, "i", "j", "v")), f"{output}/product")
+    return read_cells(spark, f"{output}/product")
+
+
+def matrix_product_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``entries/`` matrix of ``matrix_lines`` times the cells of its ``cells/`` files."""
+    lines = f"{folder}/matrix_lines.parquet"
+    return multiply_saved_job(spark, lines, lines, fresh_dir(spark, "matrix-product"))
+
+
+FOLLOW_GRAPH_MATRIX_JOB_SQL = """
+WITH u AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS n
+           FROM (SELECT follower_id AS id FROM follows UNION SELECT followed_id FROM follows))
+SELECT a.n AS i, b.n AS j, count(*) AS v
+FROM follows JOIN u a ON a.id = follower_id JOIN u b ON b.id = followed_id GROUP BY ALL
+"""
+
+
+def graph_matrix_job(edges: DataFrame, output: str) -> DataFrame:
+    """Write the follow graph as a matrix that the matrix jobs can read.
+
+    Users are numbered from 0 in the order of their ids; ``<output>/users`` holds
+    ``user_id, number``.  ``<output>/entries`` gets ``row col value`` lines: follower, followed
+    user and how often that edge occurs.  Returns these as ``i, j, v``.
+    """
+    spark = edges.sparkSession
+    ids = edges.select(F.col("follower_id").alias("user_id")).union(edges.select("followed_id")).distinct()
+    placed = with_positions(ids, [F.col("user_id")], "place")
+    placed.select("user_id", (F.col("place") - 1).alias("number")).write.mode("overwrite").parquet(f"{output}/users")
+    users = spark.read.schema("user_id long, number long").parquet(f"{output}/users")
+    counts = edges.groupBy("follower_id", "followed_id").agg(F.count("*").alias("v"))
+    numbered = counts.join(users.toDF("follower_id", "i"), "follower_id").join(users.toDF("followed_id", "j"), "followed_id")
+    write_delimited(numbered.select("i", "j", "v"), f"{output}/entries", " ")
+    return spark.read.schema("i long, j long, v long").option("sep", " ").csv(f"{output}/entries")
+
+
+def follow_graph_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``follows`` as a sparse matrix of consecutively numbered users."""
+    return graph_matrix_job(load_edges(spark, folder), fresh_dir(spark, "graph-matrix"))
+
+
 def load_edge_text(spark: SparkSession, lines_path: str, table: str, quarantine_dir: str) -> DataFrame:
     """Load raw edge lines into a typed edge table that reruns keep correct.
 

@@ -8,10 +8,11 @@ gains of all batches are then summed and their lists written anew, which correct
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quiver.functions.dates import utc_day
 from quiver.streaming.changes import all_changes, current_rows, write_changes
 
 MOST = 10
@@ -19,11 +20,6 @@ GAINS = "day date, followed_id long, gained long"
 LISTS = "day date, position int, followed_id long, new_followers long"
 
 
-def utc_day(time: Column) -> Column:
-    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
-
-
 def top_accounts(gains: DataFrame, most: int = MOST) -> DataFrame:
     """The first accounts of each day by the sum of ``gained``; ties go to the smaller id."""
     totals = gains.groupBy("day", "followed_id").agg(F.sum("gained").alias("new_followers"))
