@@ -4,7 +4,7 @@ Test items are indexed for BM25; every passage of every document is a query.  Te
 carry their highest weight within each block of items, so a block is scored only when
 those weights could reach the lowest threshold in it (block-max WAND).  All items above
 their threshold are then compared with the passage word by word: both the question and
-the answer must be in it.
+the answer must be in it, up to a few changed, added or missing words.
 """
 
 from __future__ import annotations
@@ -39,15 +39,55 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
 
 
+class Part:
+    """The question or the answer of an item, ready to be looked for in passages."""
+
+    def __init__(self, text: str):
+        words = words_of(text)
+        self.runs, self.size = shingles(words), len(words)
+        self.edits = int((1 - OVERLAP) * self.size + 1e-9)  # so many words may differ
+        self.places: dict[str, int] = {}  # one bit for each place of a word
+        for i, word in enumerate(words):
+            self.places[word] = self.places.get(word, 0) | 1 << i
+
+    def share(self, passage: list[str], runs: dict[int, set[tuple[str, ...]]]) -> float:
+        """How much of the part is in ``passage``: by its five-word runs or, if that is more, by alignment."""
+        if not self.size:
+            return 1.0
+        found = sum(s in runs[len(s)] for s in self.runs) / len(self.runs)
+        missing = sum(places.bit_count() for word, places in self.places.items() if (word,) not in runs[1])
+        if found >= OVERLAP or missing > self.edits:
+            return found
+        return max(found, 1 - self.distance(passage) / self.size)
+
+    def distance(self, passage: list[str]) -> int:
+        """The fewest word edits between the part and any stretch of ``passage``.
+
+        Myers' bit-vector method: a column of the alignment table is two integers, which
+        mark where its distances rise and where they fall.
+        """
+        everything, last = (1 << self.size) - 1, 1 << (self.size - 1)
+        rises, falls, now, least = everything, 0, self.size, self.size
+        for word in passage:
+            same = self.places.get(word, 0)
+            diagonal = (((same & rises) + rises) ^ rises) | same | falls
+            right_rises, right_falls = falls | ~(diagonal | rises) & everything, rises & diagonal
+            now += bool(right_rises & last) - bool(right_falls & last)
+            least = min(least, now)
+            right_rises, right_falls = right_rises << 1 & everything, right_falls << 1 & everything
+            rises, falls = right_falls | ~(diagonal | right_rises) & everything, right_rises & diagonal
+        return least
+
+
 class ItemIndex:
     """An inverted index of test items with the highest weight of each term in each block."""
 
     def __init__(self, items: list[tuple[int, str, str]], idf: dict[str, float], mean_words: float):
         items = sorted(items, key=lambda x: len(words_of(f"{x[1]} {x[2]}")))  # alike thresholds share a block
-        self.items = [(i, shingles(words_of(q)), shingles(words_of(a))) for i, q, a in items]
+        self.items = [(i, Part(q), Part(a)) for i, q, a in items]
         texts = [words_of(f"{q} {a}") for _, q, a in items]
         self.terms = {t: k for k, t in enumerate(dict.fromkeys(t for words in texts for t in words))}
-        self.longest = max(map(len, texts), default=1)
+        self.longest = max((len(words) + q.edits + a.edits for words, (_, q, a) in zip(texts, self.items)), default=1)
         idf_of = [idf[t] for t in self.terms]
         size = -(-len(items) // BLOCK_ITEMS)
         self.weights = np.zeros((len(self.terms) + 1, size * BLOCK_ITEMS), np.float32)  # the last row: other words
@@ -57,9 +97,8 @@ class ItemIndex:
             scale = K1 * (1 - B + B * len(words) / mean_words)
             own = np.array([idf_of[t] for t in found]) * times * (K1 + 1) / (times + scale)
             self.weights[found, k] = own
-            # a missing word breaks a run at least, so a passage with enough runs lacks no more words than this
-            sizes = [len(s) for s in self.items[k][1:]]
-            lacking = sum(int((1 - OVERLAP) * n + 1e-9) for n in sizes)
+            # a missing word is an edit and breaks a run at least, so a passage with the item lacks no more words than this
+            lacking = sum(part.edits for part in self.items[k][1:])
             self.least[k] = np.sort(own)[: len(own) - lacking].sum() - 1e-3 if lacking < len(own) else 0
         self.block_weights = self.weights.reshape(len(self.weights), size, BLOCK_ITEMS).max(2)
         self.block_least = self.least.reshape(size, BLOCK_ITEMS).min(1)
@@ -101,10 +140,8 @@ class ItemIndex:
             if first not in runs:
                 passage = words[first:end]
                 runs = {first: {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in range(1, SHINGLE_WORDS + 1)}}
-            shares = [
-                sum(s in runs[first][len(s)] for s in part) / len(part) if part else 1.0 for part in (question, answer)
-            ]
-            if min(shares) >= OVERLAP and (question or answer) and score > found.get(item, (0,))[0]:
+            shares = [part.share(words[first:end], runs[first]) for part in (question, answer)]
+            if min(shares) >= OVERLAP and score > found.get(item, (0,))[0]:
                 found[item] = (score, *shares, first)
         return found
 
@@ -140,9 +177,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents of ``docs`` that hold one of ``items`` (``item_id, question, answer``).
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``score`` (BM25 of the
-    best passage), the shares of the question's and the answer's five-word runs
-    found in it, and ``first_word`` of the passage.  A missing question or answer need not
-    be found; items without any word, and null or empty texts, never match.
+    best passage), the shares of the question and the answer found in it, and
+    ``first_word`` of the passage.  A missing question or answer need not be found; items
+    without an id or without any word, and null or empty texts, never match.
     """
     types = {"doc_id": "long", "item_id": "long", "score": "double"}
     types |= {"question_share": "double", "answer_share": "double", "first_word": "long"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BUDGET = 2048  # tokens of a window
 HISTORY = 256  # tokens repeated from the window before
-CHARS_PER_TOKEN = 4
+OPENING, BETWEEN, CLOSING = "<s>[", "]\n", "</s>\n"  # around the role and the text of a turn
 
 #: Strings with a meaning to chat templates; a backslash after the first character breaks them in texts.
 CONTROLS = r"(<)(/?s>|</?SYS>>)|(\[)(/?INST\])"
@@ -28,23 +28,30 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """Windows of the conversations in ``turns`` (``conv_id, turn, role, text``).
 
+    ``tokens`` names a column with the number of tokens of each turn as it is written here, marks
+    included.  Without it, or where it is null, a turn counts as many tokens as it has bytes: no
+    byte-level tokenizer makes more of it, in any script.
+
     Returns ``conv_id``, ``window``, ``formatted``, and ``turns``: for each turn its ``place`` in
     the conversation, ``role``, ``start`` and ``length`` of its text in ``formatted`` (code points),
     ``repeated`` and ``target`` (under the loss).  Turns are never cut, so a window keeps to the
-    budget unless one turn alone takes more than a third of it.  Turns go by ``turn``, then role and text;
+    budget unless one turn alone takes more than about a quarter of it.  Turns go by ``turn``, then role and text;
     a null turn number comes first.  Null roles and texts count as empty; repeated
     rows are turns of their own.
     """
-    step = max(1, (budget - history) // 3)
+    step = max(1, (budget - history) // 4)  # two steps of new turns, one for a turn across their end, one for the system turn
     of = Window.partitionBy("conv_id")
     in_order = of.orderBy("place")
-    text = escaped(F.coalesce("text", F.lit("")))
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
+    text, role = escaped(F.coalesce("text", F.lit(""))), F.coalesce("role", F.lit(""))
+    given = F.col(tokens).cast("long") if tokens else F.lit(None).cast("long")
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), given.alias("tokens"))
+    opening = F.concat(F.lit(OPENING), F.replace(escaped(F.col("role")), F.lit("]"), F.lit("\\]")), F.lit(BETWEEN))
     rows = rows.withColumn("place", F.row_number().over(of.orderBy("turn", "role", "text")))
-    rows = rows.withColumn("tokens", F.ceil((F.length("text") + F.length("role") + 10) / CHARS_PER_TOKEN))
+    most = F.octet_length(opening) + F.octet_length("text") + len(CLOSING)
+    rows = rows.withColumn("tokens", F.coalesce("tokens", most.cast("long")))
     rows = rows.withColumn("before", F.sum("tokens").over(in_order) - F.col("tokens"))
     # each window takes the turns that begin in one stretch of two steps
     rows = rows.withColumn("own", F.floor(F.col("before") / (2 * step)))
@@ -57,9 +64,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     dealt = rows.select(
         "*", F.explode(F.when(heads, F.sequence(F.lit(0).cast("long"), "last")).otherwise(F.coalesce(repeats, F.array("own")))).alias("window")
     )
-    opening = F.concat(F.lit("<s>["), escaped(F.col("role")), F.lit("]\n"))
     inside = Window.partitionBy("conv_id", "window").orderBy("place")
-    written = dealt.withColumn("written", F.concat(opening, "text", F.lit("</s>\n")))
+    written = dealt.withColumn("written", F.concat(opening, "text", F.lit(CLOSING)))
     end = F.sum(F.length("written")).over(inside)
     repeated = F.col("window") != F.col("own")
     piece = F.struct(
@@ -83,16 +89,23 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 def read_back(windows: DataFrame) -> DataFrame:
     """What a conversation's windows say: counts and digests of its turns and of the text under the loss.
 
+    Roles and texts are taken from ``formatted``, by the marks around them; ``turns`` only
+    says where each text lies and which are repeated or under the loss.
+
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break, text, line break of each
     turn), ``loss_chars`` and ``loss_sha256`` (over the targets joined), and ``formatted_chars``.
     """
     sizes = F.when(F.col("n") == 0, F.length("formatted")).otherwise(0)
+    part = lambda start, length: F.substr("formatted", (start + 1).cast("int"), length.cast("int"))
+    before = F.get("turns", F.col("n") - 1)
+    begin = F.coalesce(before["start"] + before["length"] + len(CLOSING), F.lit(0))
     new = (
-        windows.select("conv_id", "formatted", F.posexplode("turns").alias("n", "of"))
+        windows.select("conv_id", "formatted", "turns", F.posexplode("turns").alias("n", "of"))
         .withColumn("chars", sizes)
-        .withColumn("text", unescaped(F.substr("formatted", (F.col("of.start") + 1).cast("int"), F.col("of.length"))))
+        .withColumn("role", unescaped(F.regexp_extract(part(begin, F.col("of.start") - begin), r"(?s)\A<s>\[(.*)\]\n\z", 1)))
+        .withColumn("text", unescaped(part(F.col("of.start"), F.col("of.length"))))
     )
-    turn = F.struct("of.place", "of.role", "text", "of.target")
+    turn = F.struct("of.place", "role", "text", "of.target")
     held = new.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.when(~F.col("of.repeated"), turn))).alias("turns"), F.sum("chars").alias("formatted_chars")
     )

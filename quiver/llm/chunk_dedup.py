@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from quiver.llm.texts import ascii_lower, join_spread, map_texts
 from quiver.sources.tables import load_table
 
-SMALLEST_CHUNK = 4096
-CUT_BITS = 13  # one position in 2**13 is a cut, so chunks average about 12 KB
+SMALLEST_CHUNK = 256
+CUT_BITS = 9  # one position in 2**9 is a cut, so chunks average about 750 bytes
 WINDOW = 32  # bytes that decide about a cut
 
 #: A random number for each byte value, fixed so that every task cuts alike.

@@ -144,7 +144,7 @@ def test_chat_windows_read_back_whole(spark):
         rows += [(conv, i, role, rng.choice(texts)) for i, role in enumerate(roles)]
     rows += [(50, None, None, "no role"), (50, 1, "assistant", "same"), (50, 1, "assistant", "same")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    windows = chat_windows.format_conversations(turns, budget=400, history=60).cache()
+    windows = chat_windows.format_conversations(turns, budget=1600, history=240).cache()
     sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
     expected = {}
     for conv in {r[0] for r in rows}:
@@ -159,7 +159,26 @@ def test_chat_windows_read_back_whole(spark):
         assert r.formatted.count("<s>") == r.formatted.count("</s>") == len(r.turns) and "[INST]" not in r.formatted
         if r.conv_id % 2 and r.conv_id < 50:
             assert r.turns[0].role == "system"
-        if max(t.length for t in r.turns) < 400:
-            assert len(r.formatted) / 4 <= 400 + 60
+        if max(t.length for t in r.turns) < 300:
+            assert len(r.formatted.encode()) <= 1600
     assert any(t.repeated and t.role != "system" for r in held for t in r.turns)
     assert chat_windows.read_back(chat_windows.format_conversations(turns.limit(0))).count() == 0
+
+
+def test_windows_keep_to_given_token_counts(spark):
+    # made-up turns in a script of three bytes a character; the counts stand for those of a tokenizer
+    rows = [(1, i, "assistant" if i % 2 else "user]\n", "日本語" * 20, 40) for i in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n long")
+    counted = chat_windows.format_conversations(turns, budget=400, history=60, tokens="n").collect()
+    assert 200 < 40 * max(len(r.turns) for r in counted) <= 400
+    bounded = chat_windows.format_conversations(turns, budget=1200, history=200)
+    assert max(len(r.formatted.encode()) for r in bounded.collect()) <= 1200
+    said = "".join(f"{r}\n{t}\n" for _, _, r, t, _ in rows)
+    assert chat_windows.read_back(bounded).first().turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
+def test_a_wrong_mark_changes_the_digest(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "made up")], "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_conversations(turns)
+    other = windows.selectExpr("conv_id", "window", "replace(formatted, '[user]', '[tool]') AS formatted", "turns")
+    assert chat_windows.read_back(windows).first().turns_sha256 != chat_windows.read_back(other).first().turns_sha256

@@ -78,18 +78,79 @@ def test_a_rare_language_has_its_own_limit(spark):
     assert all(r["max(log_perplexity)"] <= r["max(limit)"] for r in found.values())
 
 
+def edits(part, passage):
+    """The fewest word edits between ``part`` and any stretch of ``passage``."""
+    row = [0] * (len(passage) + 1)
+    for word in part:
+        new = [row[0] + 1]
+        for k, other in enumerate(passage):
+            new.append(min(new[-1] + 1, row[k + 1] + 1, row[k] + (word != other)))
+        row = new
+    return min(row)
+
+
+def test_alignment_matches_brute_force():
+    rng = random.Random(7)
+    for _ in range(300):
+        part, passage = ([rng.choice("abcd") for _ in range(rng.randrange(1, n))] for n in (12, 90))
+        assert benchmark_leaks.Part(" ".join(part)).distance(passage) == edits(part, passage)
+
+
 def test_leaks_match_brute_force(spark):
     rng = random.Random(4)
     text = lambda n: " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(n))
     items = [(i, text(rng.randrange(6, 40)), text(rng.randrange(1, 20))) for i in range(60)] + [(100, None, None), (None, "a b", "c")]
     rows = [(i, text(rng.randrange(1, 500))) for i in range(80)] + [(500, None), (501, "")]
-    for i in range(80):
+    for i in range(120):
         k, q, a = rng.choice(items[:60])
-        rows.append((1000 + i, f"{text(rng.randrange(200))} {q.upper()}, {a if i % 3 else ''} {text(rng.randrange(200))}"))
-    found = benchmark_leaks.find_leaks(
-        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string")
-    )
-    flat = lambda t: f" {' '.join(benchmark_leaks.words_of(t))} "
-    whole = {(i, k) for i, t in rows for k, q, a in items[:60] if flat(f"{q} {a}") in flat(t)}
+        words = f"{q.upper()}, {a if i % 3 else ''}".split()
+        for _ in range(i % 5):
+            words[rng.randrange(len(words))] = rng.choice(["other", "", "one more"])
+        rows.append((1000 + i, f"{text(rng.randrange(200))} {' '.join(words)} {text(rng.randrange(200))}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, question string, answer string"))
     got = {(r.doc_id, r.item_id) for r in found.collect()}
-    assert whole <= got and len(got - whole) <= 8  # the others hold most of an item
+
+    words_of, runs_of = benchmark_leaks.words_of, benchmark_leaks.shingles
+    step = max(sum(len(words_of(x)) + len(words_of(x)) // 5 for x in item[1:]) for item in items[:60])
+
+    def held(part, passage):
+        runs = runs_of(part)
+        size = len(next(iter(runs)))
+        inside = {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)}
+        return len(runs & inside) >= 0.8 * len(runs) or edits(part, passage) * 5 <= len(part)
+
+    expected = set()
+    for i, t in rows:
+        words = words_of(t)
+        for at in range(0, max(1, len(words) - step), step):
+            passage = words[at : at + 2 * step]
+            near = [item for item in items[:60] if len(set(words_of(item[1])) - set(passage)) * 5 <= len(words_of(item[1]))]
+            expected |= {(i, k) for k, q, a in near if held(words_of(q), passage) and held(words_of(a), passage)}
+    assert got == expected and len(got) > 60
+
+
+def test_items_with_a_changed_word_are_found(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = {i: words(36) for i in range(200)}
+    rows = []
+    for i, item in items.items():
+        changed = list(item)
+        changed[rng.randrange(36)] = "changed"
+        rows += [(i, " ".join(words(50) + changed + words(50))), (1000 + i, " ".join(words(150)))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark_leaks.halved(benchmark))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
+
+
+def test_without_items_nothing_leaks(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    none = spark.createDataFrame([], "item_id long, question string, answer string")
+    assert benchmark_leaks.find_leaks(docs, none).collect() == []
+
+
+def test_trained_words_are_known_whatever_spaces_they_hold(spark):
+    texts = [(i, f"combien\u00a0: dix\u2003mille pas {i}") for i in range(20)]
+    model = ngram_quality.fit(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert all(word in model.ids for _, text in texts for word in ngram_quality.find_words(text))
