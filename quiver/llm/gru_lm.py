@@ -67,7 +67,10 @@ class Lexicon:
 
 @dataclass
 class Network:
-    """A gated recurrent unit with a class-factored softmax; ``parts`` holds its weights."""
+    """A gated recurrent unit with a class-factored softmax; ``parts`` holds its weights.
+
+    Those of the two gates and of the new state lie one after the other along the first axis.
+    """
 
     parts: dict[str, np.ndarray]
 
@@ -79,8 +82,8 @@ class Network:
         shares = masses.reshape(CLASSES, CLASS_UNITS) + 1e-9
         return cls(
             {
-                "inputs": small(masses.size, 3 * HIDDEN),
-                "recurrent": small(HIDDEN, 3 * HIDDEN),
+                "inputs": small(3, masses.size, HIDDEN),
+                "recurrent": small(3, HIDDEN, HIDDEN),
                 "classes": np.zeros((HIDDEN, CLASSES), np.float32),
                 "class_bias": np.log(shares.sum(1) / shares.sum()).astype(np.float32),
                 "units": np.zeros((CLASSES, HIDDEN, CLASS_UNITS), np.float32),
@@ -90,34 +93,35 @@ class Network:
 
     def step(self, state: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading ``units``, and what the way back needs."""
-        given, kept = self.parts["inputs"][units], state @ self.parts["recurrent"]
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
-        return new + keep * (state - new), (state, keep, reset, new, kept[:, 2 * HIDDEN :])
+        given, kept = self.parts["inputs"].take(units, 1), state @ self.parts["recurrent"]
+        keep, reset = 1 / (1 + np.exp(-given[:2] - kept[:2]))
+        new = np.tanh(given[2] + reset * kept[2])
+        return new + keep * (state - new), (state, keep, reset, new, kept[2])
 
     def log_likelihood(self, states: np.ndarray, units: np.ndarray, slopes: dict[str, np.ndarray] | None = None):
         """Natural log of the probability of each unit; with ``slopes`` also adds to them and returns those of the states."""
-        classes, within = np.divmod(units, CLASS_UNITS)
-        found, errors = _chosen(states @ self.parts["classes"] + self.parts["class_bias"], classes)
+        order = np.argsort((units // CLASS_UNITS).astype(np.int16), kind="stable")
+        states, (classes, within) = states.take(order, 0), np.divmod(units[order], CLASS_UNITS)
+        found, errors = _chosen(states, self.parts["classes"], self.parts["class_bias"], classes, slopes is not None)
         back = None
         if slopes is not None:
-            slopes["classes"] += states.T @ errors
-            slopes["class_bias"] += errors.sum(0)
-            back = errors @ self.parts["classes"].T
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+            slopes["classes"] += (errors @ states).T
+            slopes["class_bias"] += errors.sum(1)
+            back = errors.T @ self.parts["classes"].T
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
         for c, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if a == b:
                 continue
-            rows, weights = order[a:b], self.parts["units"][c]
-            more, errors = _chosen(states[rows] @ weights + self.parts["unit_bias"][c], within[rows])
-            found[rows] += more
+            own, weights = states[a:b], self.parts["units"][c]
+            more, errors = _chosen(own, weights, self.parts["unit_bias"][c], within[a:b], slopes is not None)
+            found[a:b] += more
             if slopes is not None:
-                slopes["units"][c] += states[rows].T @ errors
-                slopes["unit_bias"][c] += errors.sum(0)
-                back[rows] += errors @ weights.T
-        return found, back
+                slopes["units"][c] += (errors @ own).T
+                slopes["unit_bias"][c] += errors.sum(1)
+                back[a:b] += errors.T @ weights.T
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found[places], None if back is None else back.take(places, 0)
 
     def score(self, documents: list[np.ndarray], side_by_side: int = 512) -> np.ndarray:
         """Log10 probability of each document's units, the state carried from window to window."""
@@ -179,32 +183,42 @@ class Network:
         return state, {k: slope / given.size for k, slope in slopes.items()}
 
     def _back(self, traces: list[tuple], errors: np.ndarray, given: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
-        later, given_slopes = np.zeros_like(errors[0]), []
+        later, backwards = np.zeros_like(errors[0]), self.parts["recurrent"].transpose(0, 2, 1)
+        given_slopes = np.empty((*errors.shape[:2], 3, HIDDEN), np.float32)
         for t in reversed(range(len(traces))):
             state, keep, reset, new, kept = traces[t]
-            total = errors[t] + later
-            to_new = total * (1 - keep) * (1 - new * new)
-            to_keep = total * (state - new) * keep * (1 - keep)
-            to_reset = to_new * kept * reset * (1 - reset)
-            given_slopes.append(np.concatenate([to_keep, to_reset, to_new], 1))
-            to_kept = np.concatenate([to_keep, to_reset, to_new * reset], 1)
+            total, forget = errors[t] + later, 1 - keep
+            to_new = total * forget * (1 - new * new)
+            to_kept = np.empty((3, *state.shape), np.float32)
+            to_kept[0] = total * (state - new) * keep * forget
+            to_kept[2] = to_new * reset
+            to_kept[1] = to_kept[2] * kept * (1 - reset)
+            given_slopes[t, :, :2] = to_kept[:2].transpose(1, 0, 2)
+            given_slopes[t, :, 2] = to_new
             slopes["recurrent"] += state.T @ to_kept
-            later = total * keep + to_kept @ self.parts["recurrent"].T
-        units = given.T[::-1].ravel()
+            later = total * keep + (to_kept @ backwards).sum(0)
+        units = given.T.ravel()
         order = np.argsort(units, kind="stable")
         found, begins = np.unique(units[order], return_index=True)
-        slopes["inputs"][found] = np.add.reduceat(np.concatenate(given_slopes)[order], begins)
-
-
-def _chosen(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log softmax at ``chosen``, and its slope by the logits."""
-    logits = logits - logits.max(1, keepdims=True)
+        sums = np.add.reduceat(given_slopes.reshape(len(units), -1).take(order, 0), begins)
+        slopes["inputs"][:, found] = sums.reshape(-1, 3, HIDDEN).transpose(1, 0, 2)
+
+
+def _chosen(
+    states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, sloped: bool
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log softmax at ``chosen`` and, if ``sloped``, its slope by the logits, one column for each state."""
+    logits = weights.T @ states.T + bias[:, None]
+    logits -= logits.max(0)
+    columns = np.arange(len(chosen))
+    found = logits[chosen, columns]
     powers = np.exp(logits)
-    sums = powers.sum(1)
-    rows = np.arange(len(chosen))
-    found = logits[rows, chosen] - np.log(sums)
-    errors = -powers / sums[:, None]
-    errors[rows, chosen] += 1
+    sums = powers.sum(0)
+    found -= np.log(sums)
+    if not sloped:
+        return found, None
+    errors = powers / -sums
+    errors[chosen, columns] += 1
     return found, errors
 
 

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quiver.llm import benchmark_leaks, gru_lm, ngram_quality
@@ -30,6 +31,33 @@ def test_language_model_beats_counts_on_held_out_texts(spark):
     assert gru_lm.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_slopes_of_the_network_match_small_steps():
+    rng = np.random.default_rng(0)
+    size = gru_lm.CLASSES * gru_lm.CLASS_UNITS
+    network = gru_lm.Network.fresh(rng.random(size) + 1)
+    for name in ("classes", "units"):
+        network.parts[name] = rng.normal(0, 0.3, network.parts[name].shape).astype(np.float32)
+    given, wanted = rng.integers(0, size, (2, 4, 6))
+    start = np.zeros((4, gru_lm.HIDDEN), np.float32)
+
+    def mean():
+        state, states = start, []
+        for t in range(6):
+            state, _ = network.step(state, given[:, t])
+            states.append(state)
+        return network.log_likelihood(np.concatenate(states), wanted.T.ravel())[0].astype(float).mean()
+
+    for name, slopes in network._slopes(start, given, wanted)[1].items():
+        weights = network.parts[name]
+        place = np.unravel_index(np.abs(slopes).argmax(), slopes.shape)
+        old, found = weights[place], []
+        for step in (0.01, -0.01):
+            weights[place] = old + step
+            found.append(mean())
+        weights[place] = old
+        assert (found[0] - found[1]) / 0.02 == pytest.approx(slopes[place], rel=0.02)
+
+
 def test_the_network_reads_every_training_text(spark, monkeypatch):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, sentences(rng, 3)) for i in range(4000)], "doc_id long, text string").repartition(3)
