@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.dates import utc_day
@@ -134,6 +134,44 @@ def audited_counts(exported: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def overtakings(accounts: DataFrame) -> DataFrame:
+    """How many accounts each account was overtaken by since its count was exported, and how many it overtook.
+
+    ``accounts`` has ``user_id``, ``exported`` and ``actual``, and gains ``overtaken_by`` and
+    ``overtook``.  An account overtakes another if it had fewer followers then and has more now.
+
+    No pairs of accounts are made.  The exported counts are numbered in order.  Two numbers
+    agree in their leading binary digits up to a first digit that differs.  So for every digit the accounts are grouped by those before
+    it, and a running sum over the actual counts of a group tells how many of its lower half
+    now have more followers than one of the upper half.  A group holds one row for each actual
+    count; as these add up to the rows of the follow graph, their number grows with its square root.
+    """
+    places = with_positions(accounts.select("exported").distinct(), [F.col("exported")], "place")
+    last = places.agg(F.max("place")).first()[0] or 1
+    pairs = accounts.groupBy("exported", "actual").agg(F.count("*").alias("accounts")).join(places, "exported")
+    digits = F.explode(F.sequence(F.lit(0), F.lit(last.bit_length() - 1)))
+    upper, shared = F.expr("shiftright(place, digit) % 2 = 1"), F.expr("shiftright(place, digit + 1)")
+    placed = pairs.withColumn("digit", digits).withColumns({"upper": upper, "shared": shared})
+    sums = placed.groupBy("digit", "shared", "actual").agg(
+        F.sum(F.when(~F.col("upper"), F.col("accounts")).otherwise(0)).alias("lowers"),
+        F.sum(F.when(F.col("upper"), F.col("accounts")).otherwise(0)).alias("uppers"),
+    )
+    group = Window.partitionBy("digit", "shared")
+    so_far = group.orderBy("actual").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passed = sums.select(
+        "digit",
+        "shared",
+        "actual",
+        (F.sum("lowers").over(group) - F.sum("lowers").over(so_far)).alias("risen"),
+        (F.sum("uppers").over(so_far) - F.col("uppers")).alias("fallen"),
+    )
+    found = placed.join(passed, ["digit", "shared", "actual"]).groupBy("exported", "actual").agg(
+        F.sum(F.when(F.col("upper"), F.col("risen")).otherwise(0)).alias("overtaken_by"),
+        F.sum(F.when(~F.col("upper"), F.col("fallen")).otherwise(0)).alias("overtook"),
+    )
+    return accounts.join(found, ["exported", "actual"]).select(*accounts.columns, "overtaken_by", "overtook")
+
+
 def daily_followers(follows: DataFrame) -> DataFrame:
     """``day, followed_id, followers``: the rows of each UTC day of ``followed_at``; undated ones share a null day."""
     return follows.groupBy(utc_day(F.col("followed_at")).alias("day"), "followed_id").agg(F.count("*").alias("followers"))

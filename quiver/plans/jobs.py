@@ -37,7 +37,7 @@ from quiver.sources import (
     write_matrix,
 )
 from quiver.sources.sinks import matrix_cell_line
-from quiver.session import fresh_dir
+from quiver.session import cut_lineage, fresh_dir
 
 # -- parse-only queries --------------------------------------------------------
 
@@ -544,3 +544,18 @@ def audit_counts_job(spark: SparkSession, lines_path: str, edges: DataFrame, qua
 def exported_counts_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ``counts/`` files of ``count_lines`` against ``follows``."""
     return audit_counts_job(spark, f"{folder}/count_lines.parquet", load_edges(spark, folder), fresh_dir(spark, "rejected-counts"))
+
+
+OVERTAKEN_ACCOUNTS_SQL = f"""
+WITH accounts AS (SELECT user_id, exported, actual FROM ({EXPORTED_COUNTS_AUDIT_JOB_SQL}) WHERE exported IS NOT NULL)
+SELECT a.user_id, a.exported, a.actual,
+       count(*) FILTER (b.exported < a.exported AND b.actual > a.actual) AS overtaken_by,
+       count(*) FILTER (b.exported > a.exported AND b.actual < a.actual) AS overtook
+FROM accounts a CROSS JOIN accounts b GROUP BY a.user_id, a.exported, a.actual
+"""
+
+
+def overtaken_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which accounts lost or won places since their follower counts were exported to ``count_lines``."""
+    audited = exported_counts_audit_job(spark, folder).where("exported is not null")
+    return degrees.overtakings(cut_lineage(audited.select("user_id", "exported", "actual")))

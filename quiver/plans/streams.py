@@ -14,6 +14,7 @@ from quiver.session import fresh_dir
 from quiver.streaming.daily_accounts import daily_lists, start_daily_accounts_stream
 from quiver.streaming.follower_counts import current_counts, current_histogram, start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
+from quiver.streaming.mutual_follows import mutual_follows, start_mutual_follows_stream
 
 
 def _table_files(folder: str, name: str) -> str:
@@ -61,6 +62,22 @@ def daily_top_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return daily_lists(spark, f"{work}/results")
 
 
+FOLLOW_BACK_STREAM_SQL = """
+WITH directions AS (SELECT follower_id, followed_id, min(followed_at AT TIME ZONE 'UTC') AS at FROM follows GROUP BY follower_id, followed_id)
+SELECT a.follower_id AS user_id, a.followed_id AS friend_id, a.at AS user_followed_at, b.at AS friend_followed_at
+FROM directions a JOIN directions b ON a.follower_id = b.followed_id AND a.followed_id = b.follower_id
+WHERE a.follower_id < a.followed_id
+"""
+
+
+def follow_back_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The users who follow each other, with the time each first followed the other."""
+    work = fresh_dir(spark, "mutual-follows")
+    query = start_mutual_follows_stream(spark, _table_files(folder, "follows"), f"{work}/results", f"{work}/checkpoint")
+    query.awaitTermination()
+    return mutual_follows(spark, f"{work}/results")
+
+
 def edge_lines_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges of the raw edge lines, ingested exactly once by a stream."""
     work = fresh_dir(spark, "edge-ingest")

@@ -1,5 +1,7 @@
 """Follower statistics on worked cases and properties."""
 
+import random
+
 from quiver.operators import degrees
 
 
@@ -61,6 +63,17 @@ def test_counts_sum_to_edges(spark, sf001):
     assert hist.agg({"users": "sum"}).first()[0] == counts.count()
 
 
+def test_overtakings_match_all_pairs(spark):
+    rng = random.Random(4)
+    accounts = [(i, rng.choice([-3, 0, 1, 1, 1, 2, 7, 9, 2**40]), rng.choice([0, 1, 1, 2, 5, 8])) for i in range(200)]
+    found = degrees.overtakings(spark.createDataFrame(accounts, "user_id long, exported long, actual long")).collect()
+    passed = lambda a, b: b[1] < a[1] and b[2] > a[2]
+    assert sorted(map(tuple, found)) == [
+        (*a, sum(passed(a, b) for b in accounts), sum(passed(b, a) for b in accounts)) for a in accounts
+    ]
+    assert degrees.overtakings(spark.createDataFrame([], "user_id long, exported long, actual long")).collect() == []
+
+
 def test_approx_quantiles_within_rank_error(spark, sf001):
     from quiver.sources import load_edges
 

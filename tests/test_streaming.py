@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quiver.operators import degrees
 from quiver.plans import streams
 from quiver.sources import load_follows, parse_edges, valid_rows
-from quiver.streaming import daily_accounts
+from quiver.streaming import daily_accounts, mutual_follows
 from quiver.streaming.changes import write_changes
 from quiver.streaming.follower_counts import current_counts, current_histogram, start_follower_count_stream
 from quiver.streaming.ingest import ingested_edges, start_edge_ingest
@@ -71,6 +71,22 @@ def test_late_and_repeated_rows_correct_past_days(spark, tmp_path):
     assert found == [(1, 1, 5, 4), (1, 2, 4, 3), (2, 1, 9, 2)]
 
 
+def test_pairs_appear_once_both_follow_and_late_rows_correct_their_times(spark, tmp_path):
+    source, results, ckpt = (str(tmp_path / name) for name in ("source", "results", "ckpt"))
+    parts = [
+        ([(1, 2, 5), (3, 3, 1), (4, 5, None), (5, 4, None), (9, 8, 2)], [(4, 5, None, None)]),
+        ([(2, 1, 7), (1, 2, 6), (5, 4, 3)], [(1, 2, 5, 7), (4, 5, None, 3)]),
+        ([(1, 2, 4), (9, 8, 1)], [(1, 2, 4, 7), (4, 5, None, 3)]),  # late: an earlier follow
+    ]
+    for rows, expected in parts:
+        table = spark.createDataFrame(rows, "follower_id long, followed_id long, second long")
+        table.selectExpr("follower_id", "followed_id", "timestamp_seconds(second) as followed_at").write.mode("append").parquet(source)
+        mutual_follows.start_mutual_follows_stream(spark, source, results, ckpt).awaitTermination()
+        found = mutual_follows.mutual_follows(spark, results).orderBy("user_id")
+        times = [F.unix_timestamp(c) for c in ("user_followed_at", "friend_followed_at")]
+        assert list(map(tuple, found.select("user_id", "friend_id", *times).collect())) == expected
+
+
 def test_an_ingest_without_valid_lines_gives_no_rows(spark, tmp_path):
     columns = "line_id long, file string, line_no int, line string"
     for name, rows in (("none", []), ("bad", [(1, "edges/a", 1, "no edge")])):
