@@ -20,7 +20,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local folder stands in for the shared one.
         folder = tempfile.mkdtemp(prefix="quiver-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
