@@ -83,6 +83,26 @@ def test_probabilities_of_the_next_word_sum_to_one(spark):
         assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_probabilities_sum_to_one_in_cut_tables(spark, monkeypatch):
+    rng = random.Random(2)
+    monkeypatch.setattr(ngram_quality, "TASK_WORDS", 200)
+    monkeypatch.setattr(ngram_quality, "GRAMS", 24)
+    monkeypatch.setattr(ngram_quality, "WORDS", 7)
+    model = ngram_quality.fit(spark.createDataFrame([(i, sentences(rng, 10)) for i in range(30)], "doc_id long, text string"))
+    assert len(model.ids) == 7 and len(model.triples[0]) <= 24
+    for before in (["the", "cat"], ["cat", "the"], ["new", "a"], []):
+        known = sum(10 ** model.log_probabilities([*before, w])[-1] for w in [*model.ids, "never seen"])
+        assert known == pytest.approx(1, abs=1e-4)
+
+
+def test_every_trusted_text_teaches_a_model(spark, monkeypatch):
+    models, fit = [], ngram_quality.fit
+    monkeypatch.setattr(ngram_quality, "fit", lambda trusted: models.append(fit(trusted)) or models[-1])
+    docs = spark.createDataFrame([(i, f"word{i} again", "en") for i in range(60)], "doc_id long, text string, lang string")
+    ngram_quality.judge(docs, docs.selectExpr("doc_id", "CAST(doc_id < 50 AS int) AS quality"))
+    assert set().union(*(m.ids for m in models)) == {"again", *(f"word{i}" for i in range(50))}
+
+
 def test_unusual_texts_are_rejected(spark):
     rng = random.Random(3)
     good = [(i, sentences(rng, 40), "en", "x") for i in range(300)]
