@@ -83,6 +83,15 @@ def test_probabilities_of_the_next_word_sum_to_one(spark):
         assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_the_driver_gets_one_table_of_the_model_at_a_time(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(str(rng.randrange(300)) for _ in range(500))) for i in range(40)], "doc_id long, text string")
+    got, whole = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: got.append(whole(rows)) or got[-1])
+    model = ngram_quality.fit(docs)
+    assert max(table.nbytes for table in got) < sum(column.nbytes for column in model.triples) + 1000
+
+
 def test_probabilities_sum_to_one_in_cut_tables(spark, monkeypatch):
     rng = random.Random(2)
     monkeypatch.setattr(ngram_quality, "TASK_WORDS", 200)
