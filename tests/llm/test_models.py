@@ -112,6 +112,21 @@ def test_every_trusted_text_teaches_a_model(spark, monkeypatch):
     assert set().union(*(m.ids for m in models)) == {"again", *(f"word{i}" for i in range(50))}
 
 
+def test_words_of_many_texts_are_looked_up_together(monkeypatch):
+    lookups, look = [], ngram_quality.TrigramModel._look
+    monkeypatch.setattr(ngram_quality.TrigramModel, "_look", lambda *given: lookups.append(1) or look(*given))
+    monkeypatch.setattr(ngram_quality, "LOOKED_UP", 300)
+    # ids: the 2, cat 3; pairs and triples are sorted by key, with what each adds and what its history passes on
+    tables = [(np.array(keys), np.array(shares, np.float32), np.array(passed, np.float32)) for keys, shares, passed in (([6, 11], [0.5, 0.7], [0.4, 0.2]), ([22, 27], [0.6, 0.8], [0.3, 0.1]))]
+    model = ngram_quality.TrigramModel(["the", "cat"], np.array([0.1, 0, 0.5, 0.4]), *tables)
+    texts = [["the", "cat"], [], ["cat", "the", "the", "new"], ["the"]] * 100
+    found = list(model.of_texts(texts))
+    assert len(lookups) <= 12
+    assert [f.tolist() for f in found] == [model.log_probabilities(words).tolist() for words in texts]
+    # START START the: 0.5 + 0.4 * 0.5 for the pair; START the cat: 0.6 + 0.3 * (0.7 + 0.2 * 0.4)
+    assert 10 ** found[0] == pytest.approx([0.7, 0.834])
+
+
 def test_unusual_texts_are_rejected(spark):
     rng = random.Random(3)
     good = [(i, sentences(rng, 40), "en", "x") for i in range(300)]
