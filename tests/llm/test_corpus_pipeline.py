@@ -30,3 +30,11 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     assert len(near) == 1
     assert set(found) - near == set(range(400)) - {7} | {501}
     assert all(r.text == texts[i] and len(r.ids) > 0 for i, r in found.items())
+
+
+def test_no_task_encodes_and_decodes(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    encoded.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert encoded.select("doc_id", "text").collect() == docs.collect()

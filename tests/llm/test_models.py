@@ -112,6 +112,16 @@ def test_every_trusted_text_teaches_a_model(spark, monkeypatch):
     assert set().union(*(m.ids for m in models)) == {"again", *(f"word{i}" for i in range(50))}
 
 
+def test_tasks_hold_one_model_at_a_time(spark, monkeypatch):
+    steps = []
+    for name in ("fit", "with_perplexity"):
+        step = getattr(ngram_quality, name)
+        monkeypatch.setattr(ngram_quality, name, lambda *given, name=name, step=step: steps.append(name) or step(*given))
+    docs = spark.createDataFrame([(i, "a word", "en") for i in range(9)], "doc_id long, text string, lang string")
+    assert ngram_quality.judge(docs, docs.selectExpr("doc_id", "1 AS quality")).count() == 9
+    assert steps == ["fit", "with_perplexity"] * 2
+
+
 def test_words_of_many_texts_are_looked_up_together(monkeypatch):
     lookups, look = [], ngram_quality.TrigramModel._look
     monkeypatch.setattr(ngram_quality.TrigramModel, "_look", lambda *given: lookups.append(1) or look(*given))
