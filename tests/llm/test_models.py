@@ -133,8 +133,8 @@ def test_words_of_many_texts_are_looked_up_together(monkeypatch):
     found = list(model.of_texts(texts))
     assert len(lookups) <= 12
     assert [f.tolist() for f in found] == [model.log_probabilities(words).tolist() for words in texts]
-    # START START the: 0.5 + 0.4 * 0.5 for the pair; START the cat: 0.6 + 0.3 * (0.7 + 0.2 * 0.4)
-    assert 10 ** found[0] == pytest.approx([0.7, 0.834])
+    # START START the: 0.6 + 0.3 * (0.5 + 0.4 * 0.5); START the cat: 0.8 + 0.1 * (0.7 + 0.2 * 0.4)
+    assert 10 ** found[0] == pytest.approx([0.81, 0.878])
 
 
 def test_unusual_texts_are_rejected(spark):
